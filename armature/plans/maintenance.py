@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from armature.functions.columns import utc_day_of_ts, utc_midnight
 from armature.operators.cohorts import click_filter, exposures
 from armature.operators.outcomes import outcome_rows
-from armature.plans.merge import _path_exists, merge_into, read_keyed
+from armature.plans.merge import _path_exists, list_markers, merge_into, read_keyed, touch_marker
 from armature.plans.workspace import run_folder
 from armature.sources.schemas import INSTALLS, PURCHASES, USER_ACTIVITY, outcome_schema
 from armature.sources.tables import Tables, load_tables, read_table
@@ -124,19 +124,42 @@ OUTCOME_KEYS = ["uid", "country", "date", "arm"]
 
 
 def _arrivals(tables: Tables, spec: ExperimentSpec) -> Tables:
-    """The rows that can change the outcome table, each with an ``arrival`` day."""
+    """The rows that can change the outcome table, each with an ``arrival`` day.
+
+    Clicks arrive at ``ingested_at``, facts at their record time and activity
+    on its day.  Facts and activity of users who never click in the window
+    cannot change any row, so a semi-join against the clicking users drops
+    them before any batch is formed.
+    """
     ev = tables.app_events.where(click_filter(spec)).withColumn("arrival", utc_day_of_ts("ingested_at"))
+    clickers = ev.select("uid").where(F.col("uid").isNotNull()).distinct()
     start, stop = utc_midnight(spec.start), utc_midnight(spec.end + dt.timedelta(days=1))
     inst = tables.installs.where(
         (F.col("createdat") >= F.lit(start)) & (F.col("createdat") < F.lit(stop))
-    ).withColumn("arrival", utc_day_of_ts("createdat"))
+    ).join(clickers, "uid", "left_semi").withColumn("arrival", utc_day_of_ts("createdat"))
     pur = tables.purchases.where(
         (F.col("purchased_at") >= F.lit(start)) & (F.col("purchased_at") < F.lit(stop))
-    ).withColumn("arrival", utc_day_of_ts("purchased_at"))
-    act = tables.user_activity.withColumn("arrival", F.col("activity_date"))
+    ).join(clickers, "uid", "left_semi").withColumn("arrival", utc_day_of_ts("purchased_at"))
+    act = tables.user_activity.join(clickers, "uid", "left_semi").withColumn("arrival", F.col("activity_date"))
     return Tables(ev, inst, pur, act)
 
 
+def _materialized_arrivals(spark: SparkSession, arr: Tables, folder: str) -> Tables:
+    """Write the arrival-tagged rows once and read them back.
+
+    Every batch then filters these small written tables instead of
+    re-deriving arrivals from the raw tables, and a restart reuses them.
+    """
+    parts = {}
+    for name in ("app_events", "installs", "purchases", "user_activity"):
+        df = getattr(arr, name)
+        path = os.path.join(folder, name)
+        if not _path_exists(spark, os.path.join(path, "_SUCCESS")):
+            df.write.mode("overwrite").parquet(path)
+        parts[name] = spark.read.schema(df.schema).parquet(path)
+    return Tables(**parts)
+
+
 def _arrived_by(arr: Tables, day: dt.date) -> Tables:
     d = F.lit(day)
     return Tables(
@@ -168,9 +191,7 @@ def _restrict(t: Tables, users: DataFrame) -> Tables:
 
 
 def _finished_batches(spark: SparkSession, progress: str) -> set[dt.date]:
-    if not _path_exists(spark, progress):
-        return set()
-    return {r[0] for r in spark.read.schema("batch date").parquet(progress).collect()}
+    return {dt.date.fromisoformat(n) for n in list_markers(spark, progress) if not n.startswith((".", "_"))}
 
 
 def incremental_outcomes(
@@ -192,7 +213,7 @@ def incremental_outcomes(
     """
     progress = target.rstrip("/") + "_progress"
     done = _finished_batches(spark, progress)
-    arr = _arrivals(tables, spec)
+    arr = _materialized_arrivals(spark, _arrivals(tables, spec), target.rstrip("/") + "_arrivals")
     days = sorted(
         r[0]
         for r in arr.app_events.select("arrival")
@@ -215,7 +236,7 @@ def incremental_outcomes(
         rows = outcome_rows(_restrict(_arrived_by(arr, last), users), spec, group_col="arm")
         versioned = rows.withColumn("_version", F.lit(last))
         merge_into(spark, versioned, target, OUTCOME_KEYS, ["_version"], buckets=buckets)
-        spark.createDataFrame([(last,)], "batch date").write.mode("append").parquet(progress)
+        touch_marker(spark, os.path.join(progress, last.isoformat()))
 
 
 def incremental_outcomes_by_arm(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -53,6 +53,23 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def touch_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (progress bookkeeping, no Spark job)."""
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark._jsc.hadoopConfiguration()).create(p, True).close()
+
+
+def list_markers(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the marker files in ``folder`` (empty if it does not exist)."""
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p)]
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this run created."""
     jvm = spark._jvm
@@ -81,14 +98,21 @@ def merge_into(
     ``buckets`` small integers and drives partition pruning of the read.
     """
     cols = updates.columns
-    upd = updates.withColumn(BUCKET, bucket_of(keys, buckets))
+    upd = updates.withColumn(BUCKET, bucket_of(keys, buckets)).persist()
+    try:
+        _merge_persisted(spark, upd, cols, target, keys, order, buckets, staging_root)
+    finally:
+        upd.unpersist()
+
+
+def _merge_persisted(spark, upd, cols, target, keys, order, buckets, staging_root) -> None:
     touched = sorted(r[0] for r in upd.select(BUCKET).distinct().collect())
     if not touched:
         return
     combined = upd
     if _path_exists(spark, target):
         existing = (
-            spark.read.schema(_with_bucket(updates.schema)).parquet(target)
+            spark.read.schema(_with_bucket(upd.drop(BUCKET).schema)).parquet(target)
             .where(F.col(BUCKET).isin(touched))
             .select(*cols, BUCKET)
         )
