@@ -99,7 +99,7 @@ def write_exposure_days(events: DataFrame, spec: ExperimentSpec, path: str, days
     if days is not None:
         rows = rows.where(F.col("date").isin(days))
     (
-        rows.repartition("date")
+        rows.hint("rebalance", "date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")

@@ -119,7 +119,9 @@ def _merge_persisted(spark, upd, cols, target, keys, order, buckets, staging_roo
         combined = existing.unionByName(upd)
     merged = one_row_per_key(combined.drop(BUCKET), keys, order).withColumn(BUCKET, bucket_of(keys, buckets))
     stage = os.path.join(staging_root or (target.rstrip("/") + "_staging"), uuid.uuid4().hex)
-    merged.repartition(BUCKET).write.partitionBy(BUCKET).parquet(stage)
+    # Rebalance rather than repartition: rows stay grouped by bucket (few files
+    # per bucket), but adaptive execution splits a bucket too big for one task.
+    merged.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(stage)
     (
         spark.read.schema(merged.schema).parquet(stage)
         .write.mode("overwrite")
