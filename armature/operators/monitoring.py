@@ -23,6 +23,7 @@ from armature.functions.columns import (
     utc_day_of_ts,
     utc_midnight,
 )
+from armature.functions.stats import two_sided_normal_p
 from armature.operators.cohorts import clicks
 from armature.operators.outcomes import last_activity
 from armature.spec import ExperimentSpec
@@ -89,6 +90,41 @@ def arm_overlap_users(events: DataFrame, spec: ExperimentSpec) -> DataFrame:
     return per_user.where((F.size("arms") >= 2) | (F.size("countries") >= 2))
 
 
+def sample_ratio_mismatch(events: DataFrame, spec: ExperimentSpec, alpha: float = 0.001) -> DataFrame:
+    """Per country: do exposed users split between the arms as the bucket ranges promise?
+
+    The expected treated share is the treated arm's bucket count over the
+    treated and control bucket counts together.  A chi-square goodness-of-fit
+    test with one degree of freedom compares the observed users with it; its
+    p-value is the two-sided normal tail of ``sqrt(chi2)``.  A small p-value
+    (below ``alpha``, 0.001 by the usual convention for this check) means the
+    assignment is broken and the arm tests should not be trusted.  Users are
+    first reduced to one row per (country, arm, user), so a user seen in both
+    arms counts in both, as in the test samples.
+    """
+    on_lo, on_hi = spec.treated_range
+    off_lo, off_hi = spec.arm_range(spec.control_arm)
+    share = (on_hi - on_lo + 1) / ((on_hi - on_lo + 1) + (off_hi - off_lo + 1))
+    rows = clicks(events, spec).where(
+        F.col("uid").isNotNull() & F.col("arm").isin(spec.treated_arm, spec.control_arm)
+    )
+    users = rows.groupBy("country", "arm", "uid").agg(F.lit(1).alias("_one")).groupBy("country").agg(
+        F.sum(flag(F.col("arm") == F.lit(spec.treated_arm))).cast("bigint").alias("users_on"),
+        F.sum(flag(F.col("arm") == F.lit(spec.control_arm))).cast("bigint").alias("users_off"),
+    )
+    total = (F.col("users_on") + F.col("users_off")).cast("double")
+    exp_on = total * F.lit(share)
+    exp_off = total * F.lit(1.0 - share)
+    chi2 = (F.col("users_on") - exp_on) ** 2 / exp_on + (F.col("users_off") - exp_off) ** 2 / exp_off
+    return (
+        users.withColumn("expected_on_share", F.lit(share))
+        .withColumn("observed_on_share", F.col("users_on").cast("double") / total)
+        .withColumn("chi2", chi2)
+        .withColumn("p_value", F.least(F.lit(1.0), two_sided_normal_p(F.sqrt(F.col("chi2")))))
+        .withColumn("mismatch", F.col("p_value") < F.lit(alpha))
+    )
+
+
 def late_window_clicks(events: DataFrame, spec: ExperimentSpec) -> DataFrame:
     """Per country and arm: window clicks, those arriving after the window closed, those outside its year."""
     rows = clicks(events, spec, use_partition=False, extra=("ingested_at", "part_year"))

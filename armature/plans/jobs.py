@@ -290,6 +290,11 @@ def bucket_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.bucket_balance(read_table(spark, tables_dir, "app_events"), FOLLOWUP)
 
 
+def sample_ratio_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chi-square check of the follow-up split of exposed users between ON and OFF per country."""
+    return monitoring.sample_ratio_mismatch(read_table(spark, tables_dir, "app_events"), FOLLOWUP)
+
+
 def arm_overlap_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.arm_overlap_users(read_table(spark, tables_dir, "app_events"), FOLLOWUP)
 
