@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from armature.functions.columns import flag, ms_in_days, segment_filter, utc_day_of_ms
+from armature.functions.stats import two_sided_normal_p
 from armature.spec import ExperimentSpec
 
 
@@ -117,6 +118,53 @@ def funnel_from_credited(credited: DataFrame) -> DataFrame:
     )
 
 
+def conversion_rate_tests(funnel_rows: DataFrame, alpha: float = 0.05) -> DataFrame:
+    """Pooled two-proportion z-test of the registration rate for every pair of methods per country.
+
+    ``funnel_rows`` is a funnel (``country, event_type, users, converted``),
+    one small row per country and method, so pairing them joins aggregates,
+    never users.  ``z`` is ``(rate_a - rate_b) / se`` with the pooled
+    standard error; the two-sided p-value is 1 when the pooled rate is 0 or
+    1 (no variation to test).  ``method_a < method_b`` in text order.
+    """
+    a = funnel_rows.select(
+        "country",
+        F.col("event_type").alias("method_a"),
+        F.col("users").alias("users_a"),
+        F.col("converted").alias("converted_a"),
+    )
+    b = funnel_rows.select(
+        F.col("country").alias("_country_b"),
+        F.col("event_type").alias("method_b"),
+        F.col("users").alias("users_b"),
+        F.col("converted").alias("converted_b"),
+    )
+    pairs = a.join(b, (F.col("country") == F.col("_country_b")) & (F.col("method_a") < F.col("method_b"))).drop(
+        "_country_b"
+    )
+    na, nb = F.col("users_a").cast("double"), F.col("users_b").cast("double")
+    rate_a = F.col("converted_a").cast("double") / na
+    rate_b = F.col("converted_b").cast("double") / nb
+    pooled = (F.col("converted_a") + F.col("converted_b")).cast("double") / (na + nb)
+    se = F.sqrt(pooled * (F.lit(1.0) - pooled) * (F.lit(1.0) / na + F.lit(1.0) / nb))
+    flat = (pooled <= F.lit(0.0)) | (pooled >= F.lit(1.0))
+    z = F.when(flat, F.lit(None).cast("double")).otherwise((rate_a - rate_b) / se)
+    return (
+        pairs.withColumn("rate_a", rate_a)
+        .withColumn("rate_b", rate_b)
+        .withColumn("z", z)
+        .withColumn(
+            "p_value",
+            F.when(flat, F.lit(1.0)).otherwise(F.least(F.lit(1.0), two_sided_normal_p(F.abs(F.col("z"))))),
+        )
+        .withColumn("reject_null", F.col("p_value") < F.lit(alpha))
+        .select(
+            "country", "method_a", "method_b", "users_a", "converted_a", "users_b", "converted_b",
+            "rate_a", "rate_b", "z", "p_value", "reject_null",
+        )
+    )
+
+
 def method_label(event_type: str) -> str:
     """Short lower-case label of a signup click type: ``SIGNUP_SCREEN_EMAIL_CLICK`` -> ``email``."""
     label = event_type

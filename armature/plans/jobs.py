@@ -159,6 +159,12 @@ def conversion_funnel_normalized(spark: SparkSession, tables_dir: str) -> DataFr
     return funnel.conversion_funnel(events, PILOT_FUNNEL, normalize_segment=True)
 
 
+def conversion_rate_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Method-pair tests of the last-click registration rate in the pilot funnel, country case merged."""
+    events = read_table(spark, tables_dir, "app_events")
+    return funnel.conversion_rate_tests(funnel.conversion_funnel(events, PILOT_FUNNEL, normalize_segment=True))
+
+
 def conversion_funnel_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     return funnel.conversion_funnel_wide(read_table(spark, tables_dir, "app_events"), PILOT_FUNNEL)
 
