@@ -32,21 +32,22 @@ def metric_samples(
     outcomes: DataFrame,
     group_col: str = "arm",
     metrics: Sequence[str] = METRICS,
-    segment_col: str = "country",
+    segment_col: str | Sequence[str] = "country",
 ) -> DataFrame:
     """One value per (segment, group, uid, metric): the mean over the user's rows.
 
     Rows with a NULL group are dropped; NULL metrics read as 0 (as the
     extracts are filled before testing).  All NULL-uid rows form one member.
     """
+    segs = [segment_col] if isinstance(segment_col, str) else list(segment_col)
     rows = outcomes.where(F.col(group_col).isNotNull()).select(
-        segment_col,
+        *segs,
         group_col,
         "uid",
         *[F.coalesce(F.col(m).cast("decimal(29,9)"), F.lit(0).cast("decimal(29,9)")).alias(m) for m in metrics],
     )
-    per_user = rows.groupBy(segment_col, group_col, "uid").agg(*[exact_mean(m).alias(m) for m in metrics])
-    return per_user.unpivot([segment_col, group_col, "uid"], list(metrics), "metric", "value")
+    per_user = rows.groupBy(*segs, group_col, "uid").agg(*[exact_mean(m).alias(m) for m in metrics])
+    return per_user.unpivot([*segs, group_col, "uid"], list(metrics), "metric", "value")
 
 
 def arm_samples(tables: Tables, spec: ExperimentSpec, *, segments="spec") -> DataFrame:
@@ -55,6 +56,12 @@ def arm_samples(tables: Tables, spec: ExperimentSpec, *, segments="spec") -> Dat
     return metric_samples(rows, "arm")
 
 
+def arm_samples_by_day(tables: Tables, spec: ExperimentSpec, *, segments="spec") -> DataFrame:
+    """Samples per click day: a user's outcome row of that day is their value for the day."""
+    rows = outcome_rows(tables, spec, group_col="arm", zero_spend=True, segments=segments)
+    return metric_samples(rows, "arm", segment_col=("country", "date"))
+
+
 def method_samples(tables: Tables, spec: ExperimentSpec, *, segments="spec") -> DataFrame:
     """Samples of the method comparison: treated outcome rows per signup method."""
     rows = outcome_rows(
@@ -75,6 +82,12 @@ def compare_arms(samples: DataFrame, spec: ExperimentSpec) -> DataFrame:
     return res.select("country", "metric", "n_a", "n_b", "u", "p_value")
 
 
+def compare_arms_by_day(samples: DataFrame, spec: ExperimentSpec) -> DataFrame:
+    """ON against OFF per country, click day and metric, all days in one plan."""
+    res = compare_groups(samples, "arm", spec.treated_arm, spec.control_arm, cells=("country", "date", "metric"))
+    return res.select("country", "date", "metric", "n_a", "n_b", "u", "p_value")
+
+
 def group_pairs(groups: DataFrame, segment_col: str = "country", group_col: str = "event_type") -> DataFrame:
     """Every unordered pair of groups present in a segment, ``group_a < group_b``.
 

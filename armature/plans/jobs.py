@@ -234,6 +234,12 @@ def compare_arms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stored(spark, compare.compare_arms(samples, FOLLOWUP), "compare_arms")
 
 
+def compare_arms_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Follow-up ON against OFF per country, click day and metric, to see whether the effect fades."""
+    samples = compare.arm_samples_by_day(load_tables(spark, tables_dir), FOLLOWUP)
+    return compare.compare_arms_by_day(samples, FOLLOWUP)
+
+
 def compare_arms_pilot(spark: SparkSession, tables_dir: str) -> DataFrame:
     samples = compare.arm_samples(load_tables(spark, tables_dir), PILOT)
     return compare.compare_arms(samples, PILOT)
