@@ -161,6 +161,28 @@ def experiment_scorecard(samples: DataFrame, tests: DataFrame, spec: ExperimentS
     )
 
 
+def metric_intervals(samples: DataFrame, z: float = 1.959963984540054) -> DataFrame:
+    """Per (country, arm, metric): members, mean, sample standard deviation and a normal interval.
+
+    Each user is one member (their mean over their rows), so the interval is
+    for the per-user mean, the quantity the rank test compares.  ``z`` is the
+    two-sided normal quantile of the level (the default gives 95%).  All
+    sums are one hash aggregate per cell with map-side partial results.
+    """
+    v = F.col("value").cast("double")
+    stats = samples.groupBy("country", "arm", "metric").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(v).alias("mean"),
+        F.stddev_samp(v).alias("std"),
+    )
+    half = F.lit(z) * F.col("std") / F.sqrt(F.col("n").cast("double"))
+    return stats.select(
+        "country", "arm", "metric", "n", "mean", "std",
+        (F.col("mean") - half).alias("ci_low"),
+        (F.col("mean") + half).alias("ci_high"),
+    )
+
+
 def approx_metric_quantiles(samples: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50, p90 and p99 of each sample with its exact size.
 

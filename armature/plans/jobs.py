@@ -271,6 +271,12 @@ def experiment_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compare.experiment_scorecard(samples, compare.compare_arms(samples, FOLLOWUP), FOLLOWUP)
 
 
+def metric_confidence_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """95% normal intervals of each follow-up per-user metric mean per country and arm."""
+    samples = compare.arm_samples(load_tables(spark, tables_dir), FOLLOWUP)
+    return compare.metric_intervals(samples)
+
+
 def approx_metric_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     samples = compare.arm_samples(load_tables(spark, tables_dir), FOLLOWUP)
     return compare.approx_metric_quantiles(samples)
