@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from armature.operators.outcomes import outcome_rows
+from armature.operators.outcomes import outcome_rows, outcome_rows_by_end_day
 from armature.operators.ranktest import cell_tests, value_counts
 from armature.sources.tables import Tables
 from armature.spec import METRICS, ExperimentSpec
@@ -88,6 +88,16 @@ def compare_arms_by_day(samples: DataFrame, spec: ExperimentSpec) -> DataFrame:
     return res.select("country", "date", "metric", "n_a", "n_b", "u", "p_value")
 
 
+def sequential_arm_tests(tables: Tables, spec: ExperimentSpec) -> DataFrame:
+    """ON against OFF per country and metric with the data up to each day of the window, in one plan."""
+    rows = outcome_rows_by_end_day(tables, spec, group_col="arm", zero_spend=True)
+    samples = metric_samples(rows, "arm", segment_col=("end_date", "country"))
+    res = compare_groups(
+        samples, "arm", spec.treated_arm, spec.control_arm, cells=("end_date", "country", "metric")
+    )
+    return res.select("end_date", "country", "metric", "n_a", "n_b", "u", "p_value")
+
+
 def group_pairs(groups: DataFrame, segment_col: str = "country", group_col: str = "event_type") -> DataFrame:
     """Every unordered pair of groups present in a segment, ``group_a < group_b``.
 

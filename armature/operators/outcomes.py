@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from armature.functions.columns import days_after, flag, ts_in_days
+from armature.functions.columns import days_after, flag, ts_in_days, utc_day_of_ts
 from armature.operators.cohorts import clicks
 from armature.sources.tables import Tables
 from armature.spec import ExperimentSpec
@@ -136,6 +136,76 @@ def outcome_rows(
     )
 
 
+def _end_days(day: str, spec: ExperimentSpec) -> F.Column:
+    """Every end day ``d`` whose growing window ``[spec.start, d]`` holds ``day``."""
+    return F.explode(F.sequence(F.col(day), F.lit(spec.end))).alias("end_date")
+
+
+def outcome_rows_by_end_day(
+    tables: Tables, spec: ExperimentSpec, *, group_col: str = "arm", zero_spend: bool = False
+) -> DataFrame:
+    """``outcome_rows`` of every growing window ``[start, d]``, for each ``d`` up to ``end``, in one plan.
+
+    The rows for ``end_date = d`` equal ``outcome_rows`` under
+    ``spec.with_window(end=d)``.  Clicks are first reduced to their distinct
+    keys and facts to sums per user and day (per product for installs); each
+    reduced row is then repeated for the end days whose window holds it.  The
+    tables are scanned once, and the repetition is bounded by the window
+    length, not by the data.
+    """
+    keys = clicks(tables.app_events, spec, extra=("part_year",)).groupBy("uid", "country", "date", group_col).agg(
+        F.collect_set("part_year").alias("_parts")
+    )
+    keys = keys.select("*", _end_days("date", spec))
+    if spec.years is None:
+        # The window [start, d] reads the year partitions start.year .. d.year.
+        years = F.transform(F.sequence(F.lit(spec.start.year), F.year("end_date")), lambda y: y.cast("string"))
+        keys = keys.where(F.arrays_overlap("_parts", years))
+    keys = keys.drop("_parts")
+
+    installs = tables.installs.where(
+        (F.col("state") == F.lit(spec.confirmed_state)) & ts_in_days("createdat", spec.start, spec.end)
+    )
+    inst = (
+        installs.groupBy("uid", utc_day_of_ts("createdat").alias("day"), "pid")
+        .agg(F.sum("rev").alias("rev"))
+        .select("*", _end_days("day", spec))
+        .groupBy("uid", "end_date")
+        .agg(
+            (F.sum("rev").cast("decimal(38,0)") / F.lit(spec.revenue_divisor)).cast(MONEY).alias("rev"),
+            F.count_distinct("pid").alias("num_installs"),
+        )
+    )
+    pur = (
+        tables.purchases.where(ts_in_days("purchased_at", spec.start, spec.end))
+        .groupBy("uid", utc_day_of_ts("purchased_at").alias("day"))
+        .agg(F.sum("amount").alias("spend"))
+        .select("*", _end_days("day", spec))
+        .groupBy("uid", "end_date")
+        .agg(F.sum("spend").cast(MONEY).alias("spend"))
+    )
+    last = last_activity(tables.user_activity).withColumnRenamed("activity_date", "_last")
+    spend = F.col("spend").cast(MONEY)
+    if zero_spend:
+        spend = F.coalesce(spend, F.lit(0).cast(MONEY))
+    return (
+        keys.join(inst, ["uid", "end_date"], "left")
+        .join(pur, ["uid", "end_date"], "left")
+        .join(last, "uid", "left")
+        .select(
+            "end_date",
+            "uid",
+            "country",
+            "date",
+            group_col,
+            F.coalesce("rev", F.lit(0).cast(MONEY)).alias("rev"),
+            F.coalesce("num_installs", F.lit(0).cast("bigint")).alias("num_installs"),
+            spend.alias("spend"),
+            *retention_flags("date", "_last", spec.retention_days),
+        )
+    )
+
+
 def outcomes_by_arm(tables: Tables, spec: ExperimentSpec, *, truncate_revenue: bool = False) -> DataFrame:
     """Arm outcome table: per user, click day and arm; spend NULL when absent."""
     return outcome_rows(tables, spec, group_col="arm", truncate_revenue=truncate_revenue)

@@ -10,7 +10,6 @@ spec, so other experiments reuse the same code.
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -284,15 +283,7 @@ def approx_metric_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sequential_daily_pvalues(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The follow-up arm tests recomputed with data up to each day of the window."""
-    t = load_tables(spark, tables_dir)
-    parts = []
-    day = FOLLOWUP.start
-    while day <= FOLLOWUP.end:
-        spec = FOLLOWUP.with_window(end=day)
-        res = compare.compare_arms(compare.arm_samples(t, spec), spec)
-        parts.append(res.select(F.lit(day).alias("end_date"), "*"))
-        day += dt.timedelta(days=1)
-    return reduce(DataFrame.unionByName, parts)
+    return compare.sequential_arm_tests(load_tables(spark, tables_dir), FOLLOWUP)
 
 
 # -- monitoring ------------------------------------------------------------------
