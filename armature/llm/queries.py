@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armature.llm import fingerprints, packing, sharding, simhash, substrings
+from armature.llm import decontamination, extraction, fingerprints, language, packing, quality, sharding, simhash, substrings, warc
 from armature.llm.tables import read_table
 
 
@@ -48,3 +48,37 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_text_removal(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every document without the 400-byte strings that occur more than once."""
     return substrings.removal_digests(substrings.repeated_spans(read_table(spark, folder, "documents").select("doc_id", "text")))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark passage, with the passage."""
+    return decontamination.contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to WARC archives and read back through the merged index.
+
+    The table has no capture times; each page counts as captured ``page_id`` seconds into 2024.
+    """
+    captured_at = F.timestamp_seconds(F.lit(1_704_067_200) + F.coalesce("page_id", F.lit(0)))
+    index = warc.archive_pages(read_table(spark, folder, "pages"), captured_at)
+    return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at", "key_range")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Posterior odds of low quality and of toxicity of every document, with its source as host and its language there as path."""
+    docs = read_table(spark, folder, "documents")
+    model = quality.fit(docs, read_table(spark, folder, "labels"))
+    return quality.site_posteriors(docs, model, "source", "lang")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document, by a model that never saw the held-out fifth."""
+    docs = read_table(spark, folder, "documents")
+    found = docs.select("doc_id", language.held_out(F.col("doc_id")).alias("held_out"), language.prediction(language.fit(docs), docs).alias("p"))
+    return found.select("doc_id", "held_out", "p.*")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return extraction.extract(read_table(spark, folder, "pages"))
