@@ -128,7 +128,8 @@ def latent_basis(passages: DataFrame, weights: dict[bytes, float], rank: int) ->
                 row = counts * scale[own]
                 product[own] += np.outer(row, row @ random[own])
         used = np.flatnonzero(product.any(axis=1))
-        yield pd.DataFrame({"place": used, "part": list(product[used])})
+        if len(used):
+            yield pd.DataFrame({"place": used, "part": list(product[used])})
 
     def orthonormal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((len(words), rank))

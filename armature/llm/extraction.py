@@ -38,17 +38,19 @@ _ASIDE_NAMES = frozenset(
 )
 
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "in_article", "beside")
+#: Of equally good questions the tree asks the first: about the block's place, then about itself, then about its neighbours.
+PREFERRED = (7, 6, 1, 0, 3, 5, 2, 4)
 #: Labelled blocks: the features in this order, then 1 for article text.  in_article is 1 inside an article or main
-#: element, 0 on a page without one, -1 outside it; beside is 1 in a menu, header, footer, sidebar, advert, notice,
-#: form or comment section.
+#: element; beside is 1 in a menu, header, footer, sidebar, advert, notice, form or comment section, and outside the
+#: article element of a page that has one.
 LABELLED = (
     (60, 0.0, 45, 0.0, 52, 0.0, 1, 0, 1), (8, 0.0, 0, 0.0, 60, 0.0, 1, 0, 1), (3, 0.0, 40, 0.0, 35, 0.0, 1, 0, 1),
     (1, 0.0, 9, 0.0, 0, 0.0, 1, 0, 1), (25, 0.2, 30, 0.0, 12, 0.1, 1, 0, 1), (140, 0.0, 1, 1.0, 6, 0.0, 1, 0, 1),
     (4, 1.0, 50, 0.0, 48, 0.0, 1, 0, 1), (2, 0.0, 1, 1.0, 3, 0.0, 1, 0, 1), (12, 0.0, 14, 0.0, 9, 0.0, 1, 0, 1),
     (18, 0.0, 60, 0.0, 22, 0.0, 1, 1, 0), (5, 0.0, 80, 0.0, 0, 0.0, 1, 1, 0), (35, 0.1, 90, 0.0, 33, 0.0, 1, 1, 0),
-    (1, 1.0, 1, 1.0, 1, 1.0, -1, 1, 0), (14, 0.0, 1, 1.0, 8, 0.0, -1, 1, 0), (9, 0.0, 70, 0.0, 0, 0.0, -1, 1, 0),
-    (40, 0.0, 2, 1.0, 60, 0.0, -1, 1, 0), (6, 0.0, 0, 0.0, 50, 0.0, -1, 0, 0), (30, 0.0, 60, 0.0, 0, 0.0, -1, 0, 0),
-    (2, 1.0, 2, 1.0, 2, 1.0, -1, 0, 0), (75, 0.0, 1, 1.0, 9, 0.0, -1, 0, 0),
+    (1, 1.0, 1, 1.0, 1, 1.0, 0, 1, 0), (14, 0.0, 1, 1.0, 8, 0.0, 0, 1, 0), (9, 0.0, 70, 0.0, 0, 0.0, 0, 1, 0),
+    (40, 0.0, 2, 1.0, 60, 0.0, 0, 1, 0), (6, 0.0, 0, 0.0, 50, 0.0, 0, 1, 0), (30, 0.0, 60, 0.0, 0, 0.0, 0, 1, 0),
+    (2, 1.0, 2, 1.0, 2, 1.0, 0, 1, 0), (75, 0.0, 1, 1.0, 9, 0.0, 0, 1, 0),
     (55, 0.0, 48, 0.0, 61, 0.0, 0, 0, 1), (33, 0.05, 7, 0.0, 40, 0.0, 0, 0, 1), (7, 0.0, 4, 0.9, 58, 0.0, 0, 0, 1),
     (90, 0.0, 2, 1.0, 3, 1.0, 0, 0, 1), (22, 0.0, 64, 0.0, 5, 1.0, 0, 0, 1), (9, 0.0, 38, 0.0, 44, 0.0, 0, 0, 1),
     (2, 1.0, 2, 1.0, 2, 1.0, 0, 0, 0), (3, 1.0, 50, 0.0, 2, 1.0, 0, 0, 0), (12, 0.8, 3, 1.0, 6, 0.7, 0, 0, 0),
@@ -80,7 +82,7 @@ def grow_tree(x: np.ndarray, y: np.ndarray) -> Node:
     if y.all() or not y.any():
         return Node(answer)
     best = (np.inf, -1, 0.0)
-    for feature in reversed(range(x.shape[1])):
+    for feature in PREFERRED:
         values = np.unique(x[:, feature])
         for cut in (values[1:] + values[:-1]) / 2:
             low = x[:, feature] <= cut
@@ -160,8 +162,8 @@ def main_text(page: str | None) -> str:
     shape = [(0, 0.0), *((words, linked / words) for _, words, linked, _, _ in blocks), (0, 0.0)]
     tree, kept = article_tree(), []
     for i, (text, _, _, inside, beside) in enumerate(blocks, 1):
-        place = 1 if inside else -1 if has_article else 0
-        if tree((*shape[i], *shape[i - 1], *shape[i + 1], place, int(beside))):
+        beside = beside or (has_article and not inside)
+        if tree((*shape[i], *shape[i - 1], *shape[i + 1], int(inside), int(beside))):
             kept.append(text)
     return " ".join(kept)
 

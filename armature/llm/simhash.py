@@ -172,10 +172,11 @@ def fingerprint_links(distinct: DataFrame, max_bits: int, node_limit: int = 200_
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """One row per document: ``doc_id``, ``fingerprint``, ``component_id`` and ``text_key``.
+    """One row per document: ``doc_id``, ``fingerprint``, ``component_id``, ``group_key`` and ``text_key``.
 
     ``fingerprint`` is a signed integer, ``component_id`` the smallest id among
     the documents connected by links of at most ``max_bits`` differing bits,
+    ``group_key`` a fingerprint of the group that tells groups apart where ids repeat,
     and ``text_key`` a 64-bit hash of the text that tells rows with one id apart.
     Texts without words, null ones included, have fingerprint 0 and are linked
     like any other.  Null ids are ignored for ``component_id``, which is null if
@@ -189,5 +190,5 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
     )
     named = stored(named, "fingerprint-groups")
     smallest = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    ids = named.join(smallest, "root").select("fingerprint", "component_id")
-    return signed.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id", "text_key")
+    ids = stored(named.join(smallest, "root").select("fingerprint", "component_id", F.col("root").alias("group_key")), "fingerprint-ids")
+    return signed.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id", "group_key", "text_key")

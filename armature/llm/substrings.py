@@ -154,7 +154,8 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     """
     found = stored(docs.mapInPandas(_find_stretches, "row_key long, first int, last int, core long, whole long"), "stretches")
     cores = found.groupBy("core").agg(F.count(F.lit(1)).alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high")).where("n > 1")
-    shared = stored(found.join(cores.select("core", (F.col("low") == F.col("high")).alias("alike")), "core"), "shared-stretches")
+    cores = stored(cores.select("core", (F.col("low") == F.col("high")).alias("alike")), "shared-cores")  # read back plain, so that a hot core can be split
+    shared = stored(found.join(cores, "core"), "shared-stretches")
     mixed = shared.where("not alike")
     kinds = mixed.groupBy("core", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row_key", "first", "last")).alias("sample"))
     kinds = stored(kinds, "stretch-kinds")

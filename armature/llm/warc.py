@@ -158,7 +158,8 @@ def merged_index(spark, path: str) -> DataFrame:
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for name, content in zip(batch["path"], batch["content"], strict=True):
-                yield pd.DataFrame({"run": [name], "entries": [[dict(zip(_NAMES, e, strict=True)) for e in index_run(gzip.decompress(content))]]})
+                if entries := index_run(gzip.decompress(content)):
+                    yield pd.DataFrame({"run": [name], "entries": [[dict(zip(_NAMES, e, strict=True)) for e in entries]]})
 
     archives = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("path", "content")
     runs = stored(archives.mapInPandas(read, f"run string, entries {entry_rows}"), "index-runs")
@@ -176,7 +177,8 @@ def merged_index(spark, path: str) -> DataFrame:
                 for e in run:
                     own = (e["url_key"], e["captured_at"], -1 if e["page_id"] is None else e["page_id"])
                     by_range.setdefault(bisect_right(cuts, own), []).append(e)
-                yield pd.DataFrame({"key_range": list(by_range), "run": name, "entries": list(by_range.values())})
+                if by_range:
+                    yield pd.DataFrame({"key_range": list(by_range), "run": name, "entries": list(by_range.values())})
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         by_range: dict[int, list] = {}

@@ -24,12 +24,10 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group; repeated rows count as copies."""
     found = simhash.near_duplicates(docs)
-    # groups without any id are told apart by their fingerprint, of which they keep one document
-    group = F.coalesce(F.col("component_id").cast("string"), F.concat(F.lit("no id "), F.col("fingerprint").cast("string")))
-    first = found.groupBy(group.alias("g"), (F.col("component_id").isNull()).alias("nameless")).agg(
-        F.min(F.when(F.col("doc_id").eqNullSafe(F.col("component_id")), F.struct("doc_id", "text_key"))).alias("kept")
+    rank = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_key")
+    kept = found.groupBy("group_key").agg(F.min(rank).alias("first")).select(
+        F.coalesce("first.doc_id", F.lit(-(2**63))).alias("_id"), F.col("first.text_key").alias("_key")
     )
-    kept = first.select(F.coalesce("kept.doc_id", F.lit(-(2**63))).alias("_id"), F.col("kept.text_key").alias("_key")).distinct()
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.coalesce("doc_id", F.lit(-(2**63))).alias("_id"), F.xxhash64("text").alias("_key"))
     return keyed.join(kept, ["_id", "_key"], "left_semi").dropDuplicates(["_id", "_key"]).select("row.*")
 
