@@ -54,6 +54,7 @@ LABELLED = (
     (55, 0.0, 48, 0.0, 61, 0.0, 0, 0, 1), (33, 0.05, 7, 0.0, 40, 0.0, 0, 0, 1), (7, 0.0, 4, 0.9, 58, 0.0, 0, 0, 1),
     (90, 0.0, 2, 1.0, 3, 1.0, 0, 0, 1), (22, 0.0, 64, 0.0, 5, 1.0, 0, 0, 1), (9, 0.0, 38, 0.0, 44, 0.0, 0, 0, 1),
     (2, 1.0, 2, 1.0, 2, 1.0, 0, 0, 0), (3, 1.0, 50, 0.0, 2, 1.0, 0, 0, 0), (12, 0.8, 3, 1.0, 6, 0.7, 0, 0, 0),
+    (2, 1.0, 2, 1.0, 40, 0.0, 0, 0, 0), (2, 1.0, 45, 0.0, 2, 1.0, 0, 0, 0), (6, 1.0, 3, 1.0, 30, 0.0, 0, 0, 0),
     (4, 0.0, 2, 1.0, 3, 1.0, 0, 0, 0), (20, 0.6, 4, 1.0, 5, 1.0, 0, 0, 0), (3, 0.0, 0, 0.0, 2, 1.0, 0, 0, 0),
     (28, 0.0, 40, 0.0, 31, 0.0, 0, 1, 0), (66, 0.0, 55, 0.0, 12, 0.0, 0, 1, 0), (2, 1.0, 1, 1.0, 1, 1.0, 0, 1, 0),
 )
