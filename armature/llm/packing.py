@@ -30,8 +30,8 @@ END_ID = 1
 PLAN = "size_class int, low long, high long, sequence long, each int"
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
-#: Words remembered by each worker; more are encoded again when they return.
-REMEMBERED = 400_000
+#: Words, and their units, remembered by each worker; more are encoded again when they return.
+REMEMBERED = 1_000_000
 #: Lower-cased Latin text splits into these units under the vocabulary's own pattern.
 _LATIN = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[!-/:-@\[-`{-~]+")
 _LATIN_WORD = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
