@@ -7,7 +7,6 @@ time.  Day boundaries are UTC whatever the session time zone is.
 from __future__ import annotations
 
 import datetime as dt
-import itertools
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -73,28 +72,15 @@ def ts_millis(ts: str | Column) -> Column:
     return F.unix_millis(col(ts))
 
 
-def _case_variants(code: str) -> list[str]:
-    pools = [sorted({ch.lower(), ch.upper()}) for ch in code]
-    return ["".join(p) for p in itertools.product(*pools)]
-
-
 def segment_filter(country: str | Column, segments: Iterable[str] | None) -> Column:
     """Rows whose upper-cased country is one of ``segments`` (no trimming).
 
-    For short ASCII codes an equivalent ``IN`` list of every letter-case
-    spelling is added, which the Parquet reader can push down; the
-    ``upper`` test alone cannot be pushed.  ``None`` keeps every non-NULL
-    country.
+    ``None`` keeps every non-NULL country.
     """
     c = col(country)
     if segments is None:
         return c.isNotNull()
-    segs = sorted(set(segments))
-    cond = F.upper(c).isin(segs)
-    if all(s.isascii() and s.isalpha() and len(s) <= 4 for s in segs):
-        spellings = sorted({v for s in segs for v in _case_variants(s)})
-        cond = c.isin(spellings) & cond
-    return cond
+    return F.upper(c).isin(sorted(set(segments)))
 
 
 def days_after(day: str | Column, n: int) -> Column:

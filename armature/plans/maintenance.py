@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,42 +19,18 @@ from pyspark.sql import types as T
 from armature.functions.columns import utc_day_of_ts, utc_midnight
 from armature.operators.cohorts import click_filter, exposures
 from armature.operators.outcomes import outcome_rows
-from armature.plans.merge import _path_exists, list_markers, merge_into, read_keyed, touch_marker
-from armature.plans.workspace import run_folder
-from armature.sources.schemas import INSTALLS, PURCHASES, USER_ACTIVITY, outcome_schema
+from armature.plans.merge import list_markers, merge_into, read_keyed, touch_marker
+from armature.plans.workspace import run_folder, write_table
+from armature.sources.schemas import INSTALLS, PURCHASES, TABLE_SCHEMAS, USER_ACTIVITY, outcome_schema
 from armature.sources.tables import Tables, load_tables, read_table
 from armature.spec import FOLLOWUP, PILOT, ExperimentSpec
 
 
-def month_batches(df: DataFrame, ts_col: str) -> list[tuple[DataFrame, str]]:
-    """Split a table into one batch per calendar month of ``ts_col``.
-
-    Only the distinct month labels (a bounded calendar list) reach the
-    driver; each batch stays a lazy filter on the table.
-    """
-    month = F.date_format(F.col(ts_col).cast("date") if isinstance(df.schema[ts_col].dataType, T.DateType) else utc_day_of_ts(ts_col), "yyyy-MM")
-    labels = sorted(r[0] for r in df.select(month.alias("m")).distinct().collect() if r[0] is not None)
-    return [(df.where(month == F.lit(m)), m) for m in labels]
-
-
-def merge_batches(
-    spark: SparkSession,
-    batches: list[DataFrame],
-    target: str,
-    keys: list[str],
-    order: list[str] = (),
-    buckets: int = 64,
-) -> None:
-    for batch in batches:
-        merge_into(spark, batch, target, keys, order, buckets=buckets)
-
-
 # -- keyed tables ------------------------------------------------------------------
 def upsert_user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge activity month by month into a table with one row per user and day."""
-    activity = read_table(spark, tables_dir, "user_activity")
+    """Merge activity into a table with one row per user and day."""
     target = run_folder(spark, "user_activity")
-    merge_batches(spark, [b for b, _ in month_batches(activity, "activity_date")], target, ["uid", "activity_date"])
+    merge_into(spark, read_table(spark, tables_dir, "user_activity"), target, ["uid", "activity_date"])
     return read_keyed(spark, target, USER_ACTIVITY)
 
 
@@ -61,10 +39,8 @@ INSTALL_ORDER = ["createdat", "state", "rev"]
 
 def current_install_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest record of every install: greatest createdat, then state, then rev (NULL lowest)."""
-    installs = read_table(spark, tables_dir, "installs")
     target = run_folder(spark, "install_state")
-    batches = [b for b, _ in month_batches(installs, "createdat")]
-    merge_batches(spark, batches, target, ["install_id"], INSTALL_ORDER)
+    merge_into(spark, read_table(spark, tables_dir, "installs"), target, ["install_id"], INSTALL_ORDER)
     return read_keyed(spark, target, INSTALLS)
 
 
@@ -73,10 +49,8 @@ PURCHASE_ORDER = ["purchased_at", "amount", "pid"]
 
 def merge_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchases stored once per store order id; a reloaded order keeps its latest record."""
-    purchases = read_table(spark, tables_dir, "purchases")
     target = run_folder(spark, "purchases")
-    batches = [b for b, _ in month_batches(purchases, "purchased_at")]
-    merge_batches(spark, batches, target, ["purchase_id"], PURCHASE_ORDER)
+    merge_into(spark, read_table(spark, tables_dir, "purchases"), target, ["purchase_id"], PURCHASE_ORDER)
     return read_keyed(spark, target, PURCHASES)
 
 
@@ -94,12 +68,21 @@ EXPOSURE_SCHEMA = T.StructType(
 
 
 def write_exposure_days(events: DataFrame, spec: ExperimentSpec, path: str, days: list[dt.date] | None = None) -> None:
-    """Write the exposures of ``days`` (default: the whole window), replacing only those dates."""
+    """Write the exposures of ``days`` (default: the whole window), replacing only those dates.
+
+    Each date also gets one row without an event type, which readers leave
+    out: a date that has lost all its clicks is then replaced like any other.
+    """
     rows = exposures(events, spec)
-    if days is not None:
+    if days is None:
+        days = [spec.start + dt.timedelta(days=i) for i in range((spec.end - spec.start).days + 1)]
+    else:
         rows = rows.where(F.col("date").isin(days))
+    marks = events.sparkSession.createDataFrame([(None, None, None, d, None, None) for d in days], EXPOSURE_SCHEMA)
     (
-        rows.hint("rebalance", "date")
+        rows.select(*EXPOSURE_SCHEMA.fieldNames())
+        .unionByName(marks)
+        .hint("rebalance", "date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")
@@ -108,7 +91,8 @@ def write_exposure_days(events: DataFrame, spec: ExperimentSpec, path: str, days
 
 
 def read_exposures(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(EXPOSURE_SCHEMA).parquet(path).select(*EXPOSURE_SCHEMA.fieldNames())
+    stored = spark.read.schema(EXPOSURE_SCHEMA).parquet(path).select(*EXPOSURE_SCHEMA.fieldNames())
+    return stored.where(F.col("event_type").isNotNull())
 
 
 def materialize_exposures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,19 +129,21 @@ def _arrivals(tables: Tables, spec: ExperimentSpec) -> Tables:
 
 
 def _materialized_arrivals(spark: SparkSession, arr: Tables, folder: str) -> Tables:
-    """Write the arrival-tagged rows once and read them back.
+    """Write this run's arrival-tagged rows once and read them back, so that batches filter small tables."""
+    return Tables(**{name: write_table(getattr(arr, name), os.path.join(folder, name)) for name in TABLE_SCHEMAS})
 
-    Every batch then filters these small written tables instead of
-    re-deriving arrivals from the raw tables, and a restart reuses them.
-    """
-    parts = {}
-    for name in ("app_events", "installs", "purchases", "user_activity"):
-        df = getattr(arr, name)
-        path = os.path.join(folder, name)
-        if not _path_exists(spark, os.path.join(path, "_SUCCESS")):
-            df.write.mode("overwrite").parquet(path)
-        parts[name] = spark.read.schema(df.schema).parquet(path)
-    return Tables(**parts)
+
+def _day_signatures(arr: Tables) -> dict[dt.date, str]:
+    """A text for each arrival day that changes when any of the day's rows are added or altered."""
+    parts = []
+    for name in TABLE_SCHEMAS:
+        rows = getattr(arr, name)
+        parts.append(
+            rows.groupBy("arrival")
+            .agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(F.lit(name), *rows.columns).cast("decimal(38,0)")).alias("h"))
+        )
+    days = reduce(DataFrame.unionByName, parts).groupBy("arrival").agg(F.sum("n").alias("n"), F.sum("h").alias("h"))
+    return {r["arrival"]: f"{r['n']}.{int(r['h']) % 2**64:016x}" for r in days.collect() if r["arrival"] is not None}
 
 
 def _arrived_by(arr: Tables, day: dt.date) -> Tables:
@@ -170,16 +156,10 @@ def _arrived_by(arr: Tables, day: dt.date) -> Tables:
     )
 
 
-def _touched_users(arr: Tables, first: dt.date, last: dt.date) -> DataFrame:
-    """Users (NULL included) with any row arriving in ``[first, last]``."""
-    parts = [
-        t.where(F.col("arrival").between(F.lit(first), F.lit(last))).select("uid")
-        for t in (arr.app_events, arr.installs, arr.purchases, arr.user_activity)
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+def _touched_users(arr: Tables, days: list[dt.date]) -> DataFrame:
+    """Users (NULL included) with any row arriving on one of ``days``."""
+    parts = [getattr(arr, name).where(F.col("arrival").isin(days)).select("uid") for name in TABLE_SCHEMAS]
+    return reduce(DataFrame.unionByName, parts).distinct()
 
 
 def _restrict(t: Tables, users: DataFrame) -> Tables:
@@ -190,10 +170,6 @@ def _restrict(t: Tables, users: DataFrame) -> Tables:
     return Tables(only(t.app_events), only(t.installs), only(t.purchases), only(t.user_activity))
 
 
-def _finished_batches(spark: SparkSession, progress: str) -> set[dt.date]:
-    return {dt.date.fromisoformat(n) for n in list_markers(spark, progress) if not n.startswith((".", "_"))}
-
-
 def incremental_outcomes(
     spark: SparkSession,
     tables: Tables,
@@ -207,42 +183,41 @@ def incremental_outcomes(
 
     For each batch, the users with arriving rows are recomputed from all data
     arrived so far and upserted; their rows carry whole-window totals, so a
-    late install updates rows of earlier click days.  A row version (the batch
-    day) makes the newest computation win.  Finished batches are recorded in
-    ``<target>_progress``; a restart skips them and redoes the rest.
+    late install updates rows of earlier click days.  ``<target>_progress``
+    records every finished day with a signature of its rows: a later run skips
+    days that have not changed and redoes the others.  Each batch has a higher
+    row version than all before it, so the newest computation wins.
     """
     progress = target.rstrip("/") + "_progress"
-    done = _finished_batches(spark, progress)
-    arr = _materialized_arrivals(spark, _arrivals(tables, spec), target.rstrip("/") + "_arrivals")
-    days = sorted(
-        r[0]
-        for r in arr.app_events.select("arrival")
-        .unionByName(arr.installs.select("arrival"))
-        .unionByName(arr.purchases.select("arrival"))
-        .unionByName(arr.user_activity.select("arrival"))
-        .distinct()
-        .collect()
-    )
-    batches: list[tuple[dt.date, dt.date]] = []
-    for d in days:
-        if batches and (d - batches[-1][0]).days < batch_days:
-            batches[-1] = (batches[-1][0], d)
+    done = set(list_markers(spark, progress))
+    arr = _materialized_arrivals(spark, _arrivals(tables, spec), os.path.join(target.rstrip("/") + "_arrivals", uuid.uuid4().hex))
+    signatures = _day_signatures(arr)
+    latest = max((dt.date.fromisoformat(n[:10]) for n in done if not n.startswith("batch-")), default=dt.date.min)
+    batches: list[list[dt.date]] = []
+    for day in sorted(d for d, s in signatures.items() if f"{d}.{s}" not in done):
+        if batches and (day - batches[-1][0]).days < batch_days:
+            batches[-1].append(day)
         else:
-            batches.append((d, d))
-    for first, last in batches:
-        if last in done:
-            continue
-        users = _touched_users(arr, first, last)
-        rows = outcome_rows(_restrict(_arrived_by(arr, last), users), spec, group_col="arm")
-        versioned = rows.withColumn("_version", F.lit(last))
-        merge_into(spark, versioned, target, OUTCOME_KEYS, ["_version"], buckets=buckets)
-        touch_marker(spark, os.path.join(progress, last.isoformat()))
+            batches.append([day])
+    version = sum(n.startswith("batch-") for n in done)
+    for days in batches:
+        version += 1
+        touch_marker(spark, os.path.join(progress, f"batch-{version}"))
+        latest = max(latest, days[-1])
+        rows = outcome_rows(_restrict(_arrived_by(arr, latest), _touched_users(arr, days)), spec, group_col="arm")
+        merge_into(spark, rows.withColumn("_version", F.lit(version).cast("bigint")), target, OUTCOME_KEYS, ["_version"], buckets=buckets)
+        for day in days:
+            touch_marker(spark, os.path.join(progress, f"{day}.{signatures[day]}"))
+
+
+def read_outcomes(spark: SparkSession, target: str) -> DataFrame:
+    """The outcome table at ``target`` without its row versions."""
+    schema = T.StructType(outcome_schema("arm").fields + [T.StructField("_version", T.LongType())])
+    return read_keyed(spark, target, schema).drop("_version")
 
 
 def incremental_outcomes_by_arm(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The pilot arm outcome table kept current in daily arrival batches."""
-    tables = load_tables(spark, tables_dir)
     target = run_folder(spark, "incremental_outcomes_by_arm")
-    incremental_outcomes(spark, tables, PILOT, target)
-    schema = T.StructType(outcome_schema("arm").fields + [T.StructField("_version", T.DateType())])
-    return read_keyed(spark, target, schema).drop("_version")
+    incremental_outcomes(spark, load_tables(spark, tables_dir), PILOT, target)
+    return read_outcomes(spark, target)

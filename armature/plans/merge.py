@@ -7,6 +7,10 @@ result to a staging folder and swaps the touched buckets in with a dynamic
 partition overwrite.  The winner is the greatest row under a fixed column
 order, so merging is idempotent and independent of batch order: re-merging a
 batch, or merging batches in another order, gives the same table.
+
+A swap replaces bucket folders one by one, so a crash can leave some missing.
+The staging folder still holds every new bucket then; the next merge or read
+finishes the swap from it.  A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -34,8 +38,8 @@ def bucket_of(keys: Sequence[str], buckets: int) -> Column:
 def one_row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """The winning row of every key: greatest by ``order`` then by the other columns, NULL lowest.
 
-    A hash aggregate of ``max(struct(...))``, so partial winners are chosen
-    map-side and a hot key never gathers its rows in one task.
+    An aggregate of ``max(struct(...))``: partial winners are chosen map-side,
+    so a hot key never gathers its rows in one task.
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys and c not in order]
@@ -77,8 +81,34 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)
 
 
+def staging_folder(target: str) -> str:
+    return target.rstrip("/") + "_staging"
+
+
+def _swap_in(spark: SparkSession, stage: str, target: str, schema: T.StructType) -> None:
+    """Replace the buckets of ``target`` that ``stage`` holds, then mark the stage as done."""
+    (
+        spark.read.schema(schema).parquet(stage)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(target)
+    )
+    touch_marker(spark, stage + ".done")
+
+
+def finish_swaps(spark: SparkSession, target: str) -> None:
+    """Complete swaps into ``target`` that a crash interrupted."""
+    names = set(list_markers(spark, staging_folder(target)))
+    for name in sorted(n for n in names if not n.endswith(".done") and f"{n}.done" not in names):
+        stage = os.path.join(staging_folder(target), name)
+        if _path_exists(spark, os.path.join(stage, "_SUCCESS")):
+            _swap_in(spark, stage, target, spark.read.parquet(stage).schema)
+
+
 def read_keyed(spark: SparkSession, path: str, schema) -> DataFrame:
     """Rows of a keyed table, without the bucket column."""
+    finish_swaps(spark, path)
     return spark.read.schema(_with_bucket(schema)).parquet(path).drop(BUCKET)
 
 
@@ -90,22 +120,22 @@ def merge_into(
     order: Sequence[str] = (),
     *,
     buckets: int = 64,
-    staging_root: str | None = None,
 ) -> None:
     """Upsert ``updates`` into the keyed table at ``target``.
 
     The list of touched buckets is collected to the driver; it holds at most
     ``buckets`` small integers and drives partition pruning of the read.
     """
+    finish_swaps(spark, target)
     cols = updates.columns
     upd = updates.withColumn(BUCKET, bucket_of(keys, buckets)).persist()
     try:
-        _merge_persisted(spark, upd, cols, target, keys, order, buckets, staging_root)
+        _merge_persisted(spark, upd, cols, target, keys, order, buckets)
     finally:
         upd.unpersist()
 
 
-def _merge_persisted(spark, upd, cols, target, keys, order, buckets, staging_root) -> None:
+def _merge_persisted(spark, upd, cols, target, keys, order, buckets) -> None:
     touched = sorted(r[0] for r in upd.select(BUCKET).distinct().collect())
     if not touched:
         return
@@ -118,15 +148,9 @@ def _merge_persisted(spark, upd, cols, target, keys, order, buckets, staging_roo
         )
         combined = existing.unionByName(upd)
     merged = one_row_per_key(combined.drop(BUCKET), keys, order).withColumn(BUCKET, bucket_of(keys, buckets))
-    stage = os.path.join(staging_root or (target.rstrip("/") + "_staging"), uuid.uuid4().hex)
+    stage = os.path.join(staging_folder(target), uuid.uuid4().hex)
     # Rebalance rather than repartition: rows stay grouped by bucket (few files
     # per bucket), but adaptive execution splits a bucket too big for one task.
     merged.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(stage)
-    (
-        spark.read.schema(merged.schema).parquet(stage)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(target)
-    )
+    _swap_in(spark, stage, target, merged.schema)
     remove_own_folder(spark, stage)

@@ -26,17 +26,22 @@ class Tables:
     user_activity: DataFrame
 
 
-def table_path(folder: str, name: str) -> str:
+def _status(spark: SparkSession, path: str):
+    """The file status of ``path`` in whichever file system Spark resolves it to; ``None`` if missing."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.getFileStatus(p) if fs.exists(p) else None
+
+
+def table_path(spark: SparkSession, folder: str, name: str) -> str:
     """Path of table ``name`` in ``folder``: ``name.parquet`` if present, else ``name``."""
     candidate = os.path.join(folder, f"{name}.parquet")
-    if "://" in folder or os.path.exists(candidate):
-        return candidate
-    return os.path.join(folder, name)
+    return candidate if _status(spark, candidate) is not None else os.path.join(folder, name)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one raw table with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(spark, folder, name))
 
 
 def load_tables(spark: SparkSession, folder: str) -> Tables:
@@ -49,17 +54,25 @@ def load_tables(spark: SparkSession, folder: str) -> Tables:
     )
 
 
+#: Input bytes that one core takes per micro-batch unless the caller sets a batch size.
+STREAM_BYTES_PER_CORE = 512 * 2**20
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, *, files_per_batch: int | None = None) -> DataFrame:
     """Read a raw table as a file stream with its declared schema.
 
-    A folder ``name`` is streamed file by file as files land in it; a single
+    A folder ``name`` is streamed as files land in it; a single
     ``name.parquet`` file beside other tables is selected with a file-name
-    filter on its folder.
+    filter on its folder.  Without ``files_per_batch``, micro-batches are
+    sized by bytes so that each one occupies every core.
     """
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    single = os.path.join(folder, f"{name}.parquet")
-    if "://" not in folder and os.path.isfile(single):
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
-    return reader.parquet(table_path(folder, name))
+    else:
+        reader = reader.option("maxBytesPerTrigger", STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    path = table_path(spark, folder, name)
+    status = _status(spark, path)
+    if status is not None and status.isFile():
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(folder)
+    return reader.parquet(path)

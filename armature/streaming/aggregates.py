@@ -4,7 +4,8 @@ Each query keeps exact per-key state in Structured Streaming's state store
 (checkpointed, so a restart resumes exactly) and emits changed keys in
 ``update`` mode.  ``foreachBatch`` upserts those rows into a keyed table
 where the newest micro-batch wins, which makes a replayed batch harmless.
-Results that need a second aggregation (distinct users, shares) are derived
+``out`` names the folder of an earlier run to continue; a new one is taken
+without it.  Results that need a second aggregation (distinct users, shares) are derived
 from the keyed table after each batch.  No watermark is set: late rows count
 however late they arrive, at the price of keeping every key's state.
 """
@@ -12,6 +13,7 @@ however late they arrive, at the price of keeping every key's state.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +24,7 @@ from armature.operators.funnel import funnel_from_credited
 from armature.operators.kpis import kpi_summary, per_user_clicks
 from armature.operators.outcomes import user_totals
 from armature.plans.merge import BUCKET, _path_exists, merge_into
-from armature.plans.workspace import run_folder
+from armature.plans.workspace import run_folder, write_table
 from armature.functions.columns import assign_arm, utc_day_of_ms
 from armature.sources.tables import load_tables, stream_table
 from armature.spec import FOLLOWUP, PILOT_FUNNEL, ExperimentSpec
@@ -48,7 +50,7 @@ def run_keyed_stream(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         merge_into(spark, batch.withColumn(VERSION, F.lit(batch_id).cast("bigint")), state_path, keys, [VERSION], buckets=buckets)
-        if after_batch is not None:
+        if after_batch is not None and _path_exists(spark, state_path):
             after_batch(spark, state_path)
 
     query = (
@@ -90,10 +92,12 @@ def exposure_counts_from_state(state: DataFrame) -> DataFrame:
     )
 
 
-def streaming_exposure_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_exposure_counts(
+    spark: SparkSession, tables_dir: str, out: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Running follow-up clicks and clicking users per country, arm and day, from the stream."""
-    out = run_folder(spark, "streaming_exposure_counts")
-    stream = stream_table(spark, tables_dir, "app_events", files_per_batch=1)
+    out = out or run_folder(spark, "streaming_exposure_counts")
+    stream = stream_table(spark, tables_dir, "app_events", files_per_batch=files_per_batch)
     path = run_keyed_stream(spark, exposure_count_state(stream, FOLLOWUP), ["country", "arm", "date", "uid"], out)
     schema = "country string, arm string, date date, uid bigint, clicks bigint"
     return exposure_counts_from_state(read_state(spark, path, schema))
@@ -111,21 +115,23 @@ def kpi_state(events: DataFrame, spec: ExperimentSpec) -> DataFrame:
     return per_user_clicks(rows, ["country", "arm"], spec)
 
 
-def streaming_kpis_by_arm(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_kpis_by_arm(
+    spark: SparkSession, tables_dir: str, out: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Follow-up KPI table per country and arm, kept current from the event stream.
 
     After every micro-batch the KPI table is rewritten from the per-user
     click state and the per-user fact totals.
     """
-    out = run_folder(spark, "streaming_kpis_by_arm")
+    out = out or run_folder(spark, "streaming_kpis_by_arm")
     kpi_path = os.path.join(out, "kpis")
     tables = load_tables(spark, tables_dir)
-    totals = user_totals(tables, FOLLOWUP)
+    totals = write_table(user_totals(tables, FOLLOWUP), os.path.join(out, f"totals-{uuid.uuid4().hex[:12]}"))
 
     def refresh(session: SparkSession, state_path: str) -> None:
         kpi_summary(read_state(session, state_path), totals, ["country", "arm"]).write.mode("overwrite").parquet(kpi_path)
 
-    stream = stream_table(spark, tables_dir, "app_events", files_per_batch=1)
+    stream = stream_table(spark, tables_dir, "app_events", files_per_batch=files_per_batch)
     run_keyed_stream(spark, kpi_state(stream, FOLLOWUP), ["country", "arm", "uid"], out, refresh)
     if not _path_exists(spark, kpi_path):
         return kpi_summary(spark.createDataFrame([], "country string, arm string, uid bigint, n bigint, m1 bigint, m7 bigint"), totals, ["country", "arm"])
@@ -153,10 +159,12 @@ def last_click_state(events: DataFrame, spec: ExperimentSpec) -> DataFrame:
     )
 
 
-def streaming_last_touch(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_last_touch(
+    spark: SparkSession, tables_dir: str, out: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Each treated pilot user's latest signup click, kept current from the stream."""
-    out = run_folder(spark, "streaming_last_touch")
-    stream = stream_table(spark, tables_dir, "app_events", files_per_batch=1)
+    out = out or run_folder(spark, "streaming_last_touch")
+    stream = stream_table(spark, tables_dir, "app_events", files_per_batch=files_per_batch)
     path = run_keyed_stream(spark, last_click_state(stream, PILOT_FUNNEL), ["uid"], out)
     schema = "uid bigint, country string, event_type string, ts_ms bigint, event_id bigint"
     return read_state(spark, path, schema).select("uid", "country", "event_type", "ts_ms", "event_id")
@@ -176,16 +184,18 @@ def funnel_state(events: DataFrame, spec: ExperimentSpec) -> DataFrame:
     )
 
 
-def streaming_conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_conversion_funnel(
+    spark: SparkSession, tables_dir: str, out: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """The last-click funnel maintained from the stream; late clicks move users between methods."""
-    out = run_folder(spark, "streaming_conversion_funnel")
+    out = out or run_folder(spark, "streaming_conversion_funnel")
     funnel_path = os.path.join(out, "funnel")
 
     def refresh(session: SparkSession, state_path: str) -> None:
         credited = read_state(session, state_path).where(F.col("event_type").isNotNull())
         funnel_from_credited(credited).write.mode("overwrite").parquet(funnel_path)
 
-    stream = stream_table(spark, tables_dir, "app_events", files_per_batch=1)
+    stream = stream_table(spark, tables_dir, "app_events", files_per_batch=files_per_batch)
     run_keyed_stream(spark, funnel_state(stream, PILOT_FUNNEL), ["uid"], out, refresh)
     schema = "country string, event_type string, users bigint, converted bigint, cvr double, share double"
     if not _path_exists(spark, funnel_path):

@@ -126,15 +126,19 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(os.path.join(out_dir, "quarantine")).select(*COLUMNS, "reason")
 
 
-def ingest_app_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_app_events(
+    spark: SparkSession, tables_dir: str, out: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Stream the raw event log into the partitioned event table; returns the stored events."""
-    out = run_folder(spark, "ingest_app_events")
-    run_ingest(spark, stream_table(spark, tables_dir, "app_events", files_per_batch=1), out)
+    out = out or run_folder(spark, "ingest_app_events")
+    run_ingest(spark, stream_table(spark, tables_dir, "app_events", files_per_batch=files_per_batch), out)
     return read_ingested(spark, out)
 
 
-def quarantine_app_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quarantine_app_events(
+    spark: SparkSession, tables_dir: str, out: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Stream the raw event log and return the quarantined invalid rows with their reasons."""
-    out = run_folder(spark, "quarantine_app_events")
-    run_ingest(spark, stream_table(spark, tables_dir, "app_events", files_per_batch=1), out)
+    out = out or run_folder(spark, "quarantine_app_events")
+    run_ingest(spark, stream_table(spark, tables_dir, "app_events", files_per_batch=files_per_batch), out)
     return read_quarantine(spark, out)
