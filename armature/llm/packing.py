@@ -15,6 +15,7 @@ import itertools
 import json
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -31,7 +32,7 @@ PLAN = "size_class int, low long, high long, sequence long, each int"
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 #: Words, and their units, remembered by each worker; more are encoded again when they return.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 #: Lower-cased Latin text splits into these units under the vocabulary's own pattern.
 _LATIN = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[!-/:-@\[-`{-~]+")
 _LATIN_WORD = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
@@ -53,33 +54,37 @@ class WordEncoder:
         plain["normalizer"] = None
         plain["pre_tokenizer"] = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
         self.unit = Tokenizer.from_str(json.dumps(plain))
-        self.special = [x["content"] for x in plain["added_tokens"]]
+        self.special = re.compile("|".join(re.escape(x["content"]) for x in plain["added_tokens"]) or r"(?!)")
         self.words: dict[str, bytes] = {"": b""}
         self.units: dict[str, bytes] = {}
 
     @staticmethod
     def _ids(tokenizer, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [struct.pack(f"<{len(e)}I", *e.ids) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[str]) -> None:
-        if len(self.words) + len(words) > REMEMBERED:
-            self.words = {"": b""}
+    def _learn(self, words: set[str]) -> dict[str, bytes]:
+        """The ids of new words, which are remembered."""
+        latin = {w: _LATIN.findall(w.lower()) for w in words if _LATIN_WORD.fullmatch(w) and not self.special.search(w)}
         if len(self.units) > REMEMBERED:
             self.units = {}
-        latin = {w: _LATIN.findall(w.lower()) for w in words if _LATIN_WORD.fullmatch(w) and not any(s in w for s in self.special)}
-        new = [u for u in {u for units in latin.values() for u in units} if u not in self.units]
+        units = {u for own in latin.values() for u in own}
+        new = [u for u in units if u not in self.units]
         self.units.update(zip(new, self._ids(self.unit, new), strict=True))
-        self.words.update((w, b"".join(map(self.units.__getitem__, units))) for w, units in latin.items())
+        ids = {w: b"".join(map(self.units.__getitem__, own)) for w, own in latin.items()}
         other = [w for w in words if w not in latin]
-        self.words.update(zip(other, self._ids(self.whole, other), strict=True))
+        ids.update(zip(other, self._ids(self.whole, other), strict=True))
+        if len(self.words) > REMEMBERED:
+            self.words = {"": b""}
+        self.words.update(ids)
+        return ids
 
     def encode(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
-        if missing := [w for w in set(words) if w not in self.words]:
-            self._learn(missing)
-            if missing := [w for w in set(words) if w not in self.words]:  # the memory was emptied meanwhile
-                self._learn(missing)
-        return b"".join(map(self.words.__getitem__, words))
+        known = list(map(self.words.get, words))
+        if missing := {w for w, ids in zip(words, known, strict=True) if ids is None}:
+            new = self._learn(missing)
+            known = [new[w] if ids is None else ids for w, ids in zip(words, known, strict=True)]
+        return b"".join(known)
 
 
 _encoder: dict[int, WordEncoder] = {}
