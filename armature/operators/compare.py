@@ -9,6 +9,7 @@ plan: no loop over cells, no collect.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -111,33 +112,48 @@ def group_pairs(groups: DataFrame, segment_col: str = "country", group_col: str
     return pairs.select(F.col("_s").alias(segment_col), "method_a", "method_b")
 
 
-def compare_pairs(samples: DataFrame, group_col: str = "event_type", segment_col: str = "country") -> DataFrame:
-    """Tests every pair of groups within each segment and metric.
+def method_pairs(spec: ExperimentSpec) -> list[tuple[str, str]]:
+    """Every unordered pair of the experiment's signup methods, in name order."""
+    return list(combinations(sorted(spec.exposure_events), 2))
 
-    Value counts are computed once per (segment, metric, group, value) and
-    routed to the pairs that use the group, so each group's members are
-    counted once however many pairs it is in.
-    """
-    pairs = group_pairs(samples, segment_col, group_col)
-    counts = samples.groupBy(segment_col, "metric", group_col, "value").agg(F.count(F.lit(1)).alias("c"))
-    as_a = counts.join(
-        pairs.withColumnRenamed(segment_col, "_s"),
-        F.col(segment_col).eqNullSafe(F.col("_s")) & (F.col(group_col) == F.col("method_a")),
-    ).select(segment_col, "metric", "method_a", "method_b", "value", F.col("c").alias("count_a"), F.lit(0).cast("bigint").alias("count_b"))
-    as_b = counts.join(
-        pairs.withColumnRenamed(segment_col, "_s"),
-        F.col(segment_col).eqNullSafe(F.col("_s")) & (F.col(group_col) == F.col("method_b")),
-    ).select(segment_col, "metric", "method_a", "method_b", "value", F.lit(0).cast("bigint").alias("count_a"), F.col("c").alias("count_b"))
-    cells = [segment_col, "metric", "method_a", "method_b"]
-    merged = as_a.unionByName(as_b).groupBy(*cells, "value").agg(
-        F.sum("count_a").cast("bigint").alias("count_a"), F.sum("count_b").cast("bigint").alias("count_b")
-    )
-    return cell_tests(merged, cells)
 
+def compare_pairs(
+    samples: DataFrame,
+    pairs: Sequence[tuple[str, str]],
+    group_col: str = "event_type",
+    segment_col: str = "country",
+) -> DataFrame:
+    """Tests the given pairs of groups within each segment and metric.
 
-def compare_methods(samples: DataFrame) -> DataFrame:
-    """Every method pair per country and metric: ``n_a, n_b, u, p_value``."""
-    return compare_pairs(samples).select(
+    One aggregate counts each group in a column of its own per (segment,
+    metric, value); every row is then expanded to the pairs that have members
+    there.  Pairs of which a group is absent from a segment give no row.
+    """
+    number = {g: f"_n{i}" for i, g in enumerate(dict.fromkeys(g for pair in pairs for g in pair))}
+    counts = (
+        samples.where(F.col(group_col).isin(list(number)))
+        .groupBy(segment_col, "metric", "value")
+        .agg(*[F.count_if(F.col(group_col) == F.lit(g)).alias(n) for g, n in number.items()])
+    )
+    expanded = F.inline(F.array(*[
+        F.struct(
+            F.lit(a).alias("method_a"),
+            F.lit(b).alias("method_b"),
+            F.col(number[a]).alias("count_a"),
+            F.col(number[b]).alias("count_b"),
+        )
+        for a, b in pairs
+    ]))
+    rows = counts.select(segment_col, "metric", "value", expanded).where(F.col("count_a") + F.col("count_b") > 0)
+    tests = cell_tests(rows, [segment_col, "metric", "method_a", "method_b"])
+    return tests.where((F.col("n_a") > 0) & (F.col("n_b") > 0))
+
+
+def compare_methods(
+    samples: DataFrame, spec: ExperimentSpec, pairs: Sequence[tuple[str, str]] | None = None
+) -> DataFrame:
+    """Method pairs per country and metric, all of them by default: ``n_a, n_b, u, p_value``."""
+    return compare_pairs(samples, method_pairs(spec) if pairs is None else pairs).select(
         "country", "metric", "method_a", "method_b", "n_a", "n_b", "u", "p_value"
     )
 

@@ -47,6 +47,7 @@ def kpis(
     weight: str = "exposure",
     segments: tuple[str, ...] | None | str = "spec",
     by_day: bool = False,
+    facts: DataFrame | None = None,
 ) -> DataFrame:
     """KPIs per (country, group[, date]).
 
@@ -56,14 +57,16 @@ def kpis(
     ``d1_mature``/``d7_mature`` are the shares of click rows whose day plus 1
     or 7 days is on or before the as-of date.  With ``weight="user"`` the
     members are the distinct non-NULL uids, each counted once, and maturity
-    is the mean over members of their own matured-click share.
+    is the mean over members of their own matured-click share.  ``facts`` is
+    a stored ``user_facts`` to use in place of the fact tables.
     """
     if weight not in ("exposure", "user"):
         raise ValueError("weight must be 'exposure' or 'user'")
     keys = ["country", group_col] + (["date"] if by_day else [])
     rows = clicks(tables.app_events, spec, treated_only=treated_only, segments=segments)
     per_user = per_user_clicks(rows, keys, spec)
-    return kpi_summary(per_user, user_totals(tables, spec), keys, weight=weight, with_clicks=by_day)
+    totals = user_totals(tables, spec) if facts is None else facts
+    return kpi_summary(per_user, totals, keys, weight=weight, with_clicks=by_day)
 
 
 def kpi_summary(
@@ -112,14 +115,14 @@ def kpi_summary(
     return j.groupBy(*keys).agg(*aggs)
 
 
-def kpis_by_arm(tables: Tables, spec: ExperimentSpec, *, weight: str = "exposure", segments="spec") -> DataFrame:
+def kpis_by_arm(tables: Tables, spec: ExperimentSpec, *, weight: str = "exposure", segments="spec", facts: DataFrame | None = None) -> DataFrame:
     """KPIs per country and arm (NULL arm a group)."""
-    return kpis(tables, spec, group_col="arm", weight=weight, segments=segments)
+    return kpis(tables, spec, group_col="arm", weight=weight, segments=segments, facts=facts)
 
 
-def kpis_by_method(tables: Tables, spec: ExperimentSpec, *, weight: str = "exposure") -> DataFrame:
+def kpis_by_method(tables: Tables, spec: ExperimentSpec, *, weight: str = "exposure", facts: DataFrame | None = None) -> DataFrame:
     """KPIs per country and signup method among treated buckets."""
-    return kpis(tables, spec, group_col="event_type", treated_only=True, weight=weight)
+    return kpis(tables, spec, group_col="event_type", treated_only=True, weight=weight, facts=facts)
 
 
 def daily_kpis_by_arm(tables: Tables, spec: ExperimentSpec) -> DataFrame:

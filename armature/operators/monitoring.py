@@ -50,10 +50,13 @@ def event_volume_by_arrival_day(events: DataFrame) -> DataFrame:
     """Per partition, UTC arrival day and event type: rows, distinct rows and missing fields.
 
     Distinct rows are counted by first collapsing identical copies with a
-    map-side combined aggregate keyed on the whole row, then counting copies.
+    map-side combined aggregate, then counting copies.  The columns that the
+    result does not need travel as one 256-bit digest of their JSON form, in
+    which a NULL column is left out and so differs from an empty one.
     """
-    cols = events.columns
-    per_row = events.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    kept = ["part_year", "ingested_at", "event_type", "uid", "country", "ab_group"]
+    rest = F.sha2(F.to_json(F.struct(*[c for c in events.columns if c not in kept])), 256)
+    per_row = events.groupBy(*kept, rest.alias("_rest")).agg(F.count(F.lit(1)).alias("_copies"))
     unassigned = F.col("ab_group").isNull() | ~F.col("ab_group").between(1, 100)
     return (
         per_row.groupBy(

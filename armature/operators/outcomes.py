@@ -9,11 +9,14 @@ three per-user tables and the click keys share one hash partitioning.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from armature.functions.columns import days_after, flag, ts_in_days, utc_day_of_ts
 from armature.operators.cohorts import clicks
+from armature.plans.workspace import stored
 from armature.sources.tables import Tables
 from armature.spec import ExperimentSpec
 
@@ -56,6 +59,22 @@ def last_activity(activity: DataFrame) -> DataFrame:
     return activity.groupBy("uid").agg(F.max("activity_date").alias("activity_date"))
 
 
+def user_facts(tables: Tables, spec: ExperimentSpec) -> DataFrame:
+    """Per user: window revenue, installs and spend, and the last active day; absent parts are NULL.
+
+    Store it once when several outcome or KPI tables are built from it.
+    """
+    inst = install_rollup(tables.installs, spec)
+    pur = purchase_rollup(tables.purchases, spec).select("uid", "spend")
+    return inst.join(pur, "uid", "full").join(_last_active(tables, spec), "uid", "full")
+
+
+def _last_active(tables: Tables, spec: ExperimentSpec) -> DataFrame:
+    """Last active day of users active in or after the window; earlier days set no retention flag."""
+    recent = tables.user_activity.where(F.col("activity_date") >= F.lit(spec.start))
+    return last_activity(recent).withColumnRenamed("activity_date", "_last")
+
+
 def retention_flags(date: str, last: str, days: tuple[int, ...] = (1, 7)) -> list:
     """``is_dN_ret`` = 1 when the user was active on or after day N after ``date``."""
     return [
@@ -98,6 +117,7 @@ def outcome_rows(
     zero_spend: bool = False,
     truncate_revenue: bool = False,
     segments: tuple[str, ...] | None | str = "spec",
+    facts: DataFrame | None = None,
 ) -> DataFrame:
     """Outcome rows: one per distinct (uid, country, date, group) of the clicks.
 
@@ -105,34 +125,40 @@ def outcome_rows(
     installs, spend) and retention flags against the latest active day.
     NULL uid rows get zero outcomes.  ``group_col`` is ``arm`` (arm table)
     or ``event_type`` (method table, usually with ``treated_only``).  Spend
-    stays NULL for users without purchases unless ``zero_spend``.
+    stays NULL for users without purchases unless ``zero_spend``.  ``facts``
+    is a stored ``user_facts`` to use in place of the fact tables.
     """
     keys = (
         clicks(tables.app_events, spec, treated_only=treated_only, segments=segments)
         .select("uid", "country", "date", group_col)
         .distinct()
     )
-    inst = install_rollup(tables.installs, spec, truncate_revenue=truncate_revenue)
-    pur = purchase_rollup(tables.purchases, spec).select("uid", "spend")
-    last = last_activity(tables.user_activity).withColumnRenamed("activity_date", "_last")
+    if facts is not None:
+        joined = keys.join(facts, "uid", "left")
+    else:
+        inst = install_rollup(tables.installs, spec, truncate_revenue=truncate_revenue)
+        pur = purchase_rollup(tables.purchases, spec).select("uid", "spend")
+        joined = keys.join(inst, "uid", "left").join(pur, "uid", "left").join(_last_active(tables, spec), "uid", "left")
+    return _outcome_columns(joined, spec, group_col, zero_spend=zero_spend, truncate_revenue=truncate_revenue)
+
+
+def _outcome_columns(
+    joined: DataFrame, spec: ExperimentSpec, group_col: str, *, zero_spend: bool = False, truncate_revenue: bool = False
+) -> DataFrame:
+    """The columns of an outcome table from click keys joined with the users' facts."""
     zero_rev = F.lit(0).cast("bigint") if truncate_revenue else F.lit(0).cast(MONEY)
     spend = F.col("spend").cast(MONEY)
     if zero_spend:
         spend = F.coalesce(spend, F.lit(0).cast(MONEY))
-    return (
-        keys.join(inst, "uid", "left")
-        .join(pur, "uid", "left")
-        .join(last, "uid", "left")
-        .select(
-            "uid",
-            "country",
-            "date",
-            group_col,
-            F.coalesce("rev", zero_rev).alias("rev"),
-            F.coalesce("num_installs", F.lit(0).cast("bigint")).alias("num_installs"),
-            spend.alias("spend"),
-            *retention_flags("date", "_last", spec.retention_days),
-        )
+    return joined.select(
+        "uid",
+        "country",
+        "date",
+        group_col,
+        F.coalesce("rev", zero_rev).alias("rev"),
+        F.coalesce("num_installs", F.lit(0).cast("bigint")).alias("num_installs"),
+        spend.alias("spend"),
+        *retention_flags("date", "_last", spec.retention_days),
     )
 
 
@@ -184,7 +210,7 @@ def outcome_rows_by_end_day(
         .groupBy("uid", "end_date")
         .agg(F.sum("spend").cast(MONEY).alias("spend"))
     )
-    last = last_activity(tables.user_activity).withColumnRenamed("activity_date", "_last")
+    last = _last_active(tables, spec)
     spend = F.col("spend").cast(MONEY)
     if zero_spend:
         spend = F.coalesce(spend, F.lit(0).cast(MONEY))
@@ -206,11 +232,28 @@ def outcome_rows_by_end_day(
     )
 
 
-def outcomes_by_arm(tables: Tables, spec: ExperimentSpec, *, truncate_revenue: bool = False) -> DataFrame:
+def outcomes_by_arm(
+    tables: Tables, spec: ExperimentSpec, *, truncate_revenue: bool = False, facts: DataFrame | None = None
+) -> DataFrame:
     """Arm outcome table: per user, click day and arm; spend NULL when absent."""
-    return outcome_rows(tables, spec, group_col="arm", truncate_revenue=truncate_revenue)
+    return outcome_rows(tables, spec, group_col="arm", truncate_revenue=truncate_revenue, facts=facts)
 
 
-def outcomes_by_method(tables: Tables, spec: ExperimentSpec) -> DataFrame:
+def outcomes_by_method(tables: Tables, spec: ExperimentSpec, *, facts: DataFrame | None = None) -> DataFrame:
     """Method outcome table: per treated user, click day and method; absent outcomes are 0."""
-    return outcome_rows(tables, spec, group_col="event_type", treated_only=True, zero_spend=True)
+    return outcome_rows(tables, spec, group_col="event_type", treated_only=True, zero_spend=True, facts=facts)
+
+
+def first_outcomes(tables: Tables, spec: ExperimentSpec, rows: int) -> DataFrame:
+    """The first ``rows`` arm outcome rows in key order, NULL first.
+
+    The keys are picked before any fact is read; the facts are then cut to
+    those few users.
+    """
+    order = [F.col(c).asc_nulls_first() for c in ("uid", "country", "date", "arm")]
+    keys = clicks(tables.app_events, spec).select("uid", "country", "date", "arm").distinct()
+    keys = stored(keys.orderBy(*order).limit(rows), "first-keys")
+    users = F.broadcast(keys.select("uid").distinct())  # at most ``rows`` ids
+    theirs = {t: getattr(tables, t).join(users, "uid", "left_semi") for t in ("installs", "purchases", "user_activity")}
+    facts = user_facts(replace(tables, **theirs), spec)
+    return _outcome_columns(keys.join(facts, "uid", "left"), spec, "arm").orderBy(*order)

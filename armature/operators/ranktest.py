@@ -6,6 +6,8 @@ two samples A and B.  The test never collects a sample.  It runs as:
 1. **Value counts.** Members are counted per (cell, value) and group, with
    map-side partial aggregation; a value shared by millions of members (the
    zero of a revenue metric) becomes one row.
+   The counts are stored, so the two passes over them below do not build the
+   samples twice.
 2. **Pooled ranks.** Running totals of the pooled counts in value order give
    each value's midrank.  A single window per cell would put a whole cell in
    one task, so the running total is two-level: values fall into
@@ -29,6 +31,7 @@ from pyspark.sql import functions as F
 
 from armature.functions.columns import flag
 from armature.functions.stats import exact_mwu_p, two_sided_normal_p
+from armature.plans.workspace import stored
 
 EXACT_MAX_SIZE = 8
 _BLOCKS_PER_OCTAVE = 16
@@ -92,6 +95,7 @@ def pooled_midranks(counts: DataFrame, cells: Sequence[str]) -> DataFrame:
     ``midrank = cum_t - (t - 1) / 2``.
     """
     cells = list(cells)
+    counts = stored(counts, "value-counts")
     c = counts.withColumn("t", F.col("count_a") + F.col("count_b")).withColumn("_blk", order_block("value"))
     inside = Window.partitionBy(*cells, "_blk").orderBy("value").rowsBetween(
         Window.unboundedPreceding, Window.currentRow

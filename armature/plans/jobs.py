@@ -50,9 +50,7 @@ def outcomes_truncated_revenue(spark: SparkSession, tables_dir: str) -> DataFram
 def preview_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First five pilot arm outcome rows in key order (NULL first): a quick look."""
     t = load_tables(spark, tables_dir)
-    rows = outcomes.outcomes_by_arm(t, PILOT)
-    order = [F.col(c).asc_nulls_first() for c in ("uid", "country", "date", "arm")]
-    return rows.orderBy(*order).limit(5)
+    return outcomes.first_outcomes(t, PILOT, 5)
 
 
 def exposures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -207,7 +205,7 @@ def mwu_asymptotic_p(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mwu_exact_p(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact p-values of the small, tie-free cells of the follow-up method comparison."""
     samples = compare.method_samples(load_tables(spark, tables_dir), FOLLOWUP)
-    res = compare.compare_pairs(samples)
+    res = compare.compare_pairs(samples, compare.method_pairs(FOLLOWUP))
     return res.where(F.col("method") == "exact").select(
         "country", "metric", "method_a", "method_b", "n_a", "n_b", "u", "p_value"
     )
@@ -252,12 +250,12 @@ def compare_arms_all_segments(spark: SparkSession, tables_dir: str) -> DataFrame
 def compare_methods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Follow-up method pairs per country and metric, written as the test table."""
     samples = compare.method_samples(load_tables(spark, tables_dir), FOLLOWUP)
-    return _stored(spark, compare.compare_methods(samples), "compare_methods")
+    return _stored(spark, compare.compare_methods(samples, FOLLOWUP), "compare_methods")
 
 
 def compare_methods_all_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     samples = compare.method_samples(load_tables(spark, tables_dir), FOLLOWUP, segments=None)
-    return compare.compare_methods(samples)
+    return compare.compare_methods(samples, FOLLOWUP)
 
 
 def hypothesis_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,21 +4,24 @@ Each ``sql/<job>.sql`` file is a DuckDB query over views named after the raw
 tables (``app_events``, ``installs``, ``purchases``, ``user_activity``).  It
 is written in the straightforward logical form (rank, join, group) rather
 than in the rewritten form the Spark jobs use, so comparing the two checks
-the rewrites.  Tests run these files and compare them with the jobs.
+the rewrites.  A file may hold another one as ``${name}``; ``sql/parts`` has texts
+that only others use.  Tests run these files and compare them with the jobs.
 """
 
 from __future__ import annotations
 
-import os
+from pathlib import Path
+from string import Template
 
-SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
+SQL_DIR = Path(__file__).parent / "sql"
 
 
 def reference_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL text, for every job with a reference query."""
-    out = {}
-    for name in sorted(os.listdir(SQL_DIR)):
-        if name.endswith(".sql"):
-            with open(os.path.join(SQL_DIR, name), encoding="utf-8") as fh:
-                out[name[: -len(".sql")]] = fh.read()
-    return out
+    texts = {f.stem: f.read_text(encoding="utf-8") for f in SQL_DIR.rglob("*.sql")}
+
+    def full(name: str) -> str:
+        inner = Template(texts[name])
+        return inner.substitute({part: full(part) for part in inner.get_identifiers()})
+
+    return {f.stem: full(f.stem) for f in sorted(SQL_DIR.glob("*.sql"))}

@@ -1,6 +1,7 @@
 """The whole analysis of one experiment, from raw tables to stored results.
 
-``run_report`` writes the arm and method outcome tables, the arm and method
+``run_report`` first stores the window's clicks and each user's facts, so
+that the log and the fact tables are read once.  It then writes the arm and method outcome tables, the arm and method
 KPI tables and the test results table under one output folder, then returns
 the test rows with verdicts.  The samples are read back from the stored
 outcome tables, so the tests never recompute the joins that built them.
@@ -11,38 +12,26 @@ run's tables instead of appending to them.
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armature.operators import compare, kpis, outcomes
+from armature.operators import cohorts, compare, kpis, outcomes
 from armature.plans.workspace import run_folder, write_table
+from armature.sources import extract
 from armature.sources.tables import Tables, load_tables
 from armature.spec import FOLLOWUP, ExperimentSpec
 
+CLICK_COLUMNS = ["event_id", "uid", "country", "ts_ms", "ab_group", "event_type", "part_year"]
 RESULT_COLUMNS = [
     "comparison", "country", "metric", "group_a", "group_b",
     "n_a", "n_b", "u", "p_value", "reject_null",
 ]
 
 
-def run_report(
-    spark: SparkSession,
-    tables: Tables,
-    spec: ExperimentSpec,
-    out_dir: str,
-    *,
-    alpha: float = 0.05,
-) -> DataFrame:
-    """Run and store the analysis of ``spec``; returns the arm and method test verdicts."""
-    def path(name: str) -> str:
-        return os.path.join(out_dir, name)
-
-    arm_rows = write_table(outcomes.outcomes_by_arm(tables, spec), path("outcomes_by_arm"))
-    method_rows = write_table(outcomes.outcomes_by_method(tables, spec), path("outcomes_by_method"))
-    write_table(kpis.kpis_by_arm(tables, spec), path("kpis_by_arm"))
-    write_table(kpis.kpis_by_method(tables, spec), path("kpis_by_method"))
-
+def verdicts(arm_rows: DataFrame, method_rows: DataFrame, spec: ExperimentSpec, alpha: float = 0.05) -> DataFrame:
+    """Arm and method test verdicts from an arm and a method outcome table."""
     arm_tests = compare.compare_arms(compare.metric_samples(arm_rows, "arm"), spec).select(
         F.lit("arm").alias("comparison"),
         "country",
@@ -51,7 +40,7 @@ def run_report(
         F.lit(spec.control_arm).alias("group_b"),
         "n_a", "n_b", "u", "p_value",
     )
-    method_tests = compare.compare_methods(compare.metric_samples(method_rows, "event_type")).select(
+    method_tests = compare.compare_methods(compare.metric_samples(method_rows, "event_type"), spec).select(
         F.lit("method").alias("comparison"),
         "country",
         "metric",
@@ -59,11 +48,46 @@ def run_report(
         F.col("method_b").alias("group_b"),
         "n_a", "n_b", "u", "p_value",
     )
-    results = compare.hypothesis_verdicts(arm_tests.unionByName(method_tests), alpha)
-    return write_table(results.select(*RESULT_COLUMNS), path("test_results"))
+    return compare.hypothesis_verdicts(arm_tests.unionByName(method_tests), alpha).select(*RESULT_COLUMNS)
+
+
+def run_report(
+    spark: SparkSession,
+    tables: Tables,
+    spec: ExperimentSpec,
+    out_dir: str,
+    *,
+    alpha: float = 0.05,
+) -> DataFrame:
+    """Run and store the analysis of ``spec``; returns the arm and method test verdicts."""
+    def path(name: str) -> str:
+        return os.path.join(out_dir, name)
+
+    window = tables.app_events.where(cohorts.click_filter(spec)).select(*CLICK_COLUMNS)
+    tables = replace(tables, app_events=write_table(window, path("window_clicks")))
+    facts = write_table(outcomes.user_facts(tables, spec), path("user_facts"))
+    arm_rows = write_table(outcomes.outcomes_by_arm(tables, spec, facts=facts), path("outcomes_by_arm"))
+    method_rows = write_table(outcomes.outcomes_by_method(tables, spec, facts=facts), path("outcomes_by_method"))
+    write_table(kpis.kpis_by_arm(tables, spec, facts=facts), path("kpis_by_arm"))
+    write_table(kpis.kpis_by_method(tables, spec, facts=facts), path("kpis_by_method"))
+    return write_table(verdicts(arm_rows, method_rows, spec, alpha), path("test_results"))
 
 
 def experiment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The follow-up experiment's report: stored tables and the arm and method verdicts."""
     tables = load_tables(spark, tables_dir)
     return run_report(spark, tables, FOLLOWUP, run_folder(spark, "experiment_report"))
+
+
+def tests_from_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The follow-up verdicts from CSV extracts: both outcome tables exported, read back and tested.
+
+    This is the way of an analyst who receives extracts, not the tables.
+    """
+    tables, folder = load_tables(spark, tables_dir), run_folder(spark, "tests_from_extracts")
+    arm_path, method_path = os.path.join(folder, "arm"), os.path.join(folder, "method")
+    extract.write_extract(outcomes.outcomes_by_arm(tables, FOLLOWUP), arm_path)
+    extract.write_extract(outcomes.outcomes_by_method(tables, FOLLOWUP), method_path, "event_type")
+    return verdicts(
+        extract.read_extract(spark, arm_path), extract.read_extract(spark, method_path, "event_type"), FOLLOWUP
+    )

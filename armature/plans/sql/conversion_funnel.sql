@@ -1,36 +1,12 @@
 -- Registration rate and share per raw country and last-clicked method, treated pilot users, first three days.
-WITH slice AS (
-    SELECT *
-    FROM app_events
-    WHERE event_type IN ('SIGNUP_SCREEN_EMAIL_CLICK', 'SIGNUP_SCREEN_GOOGLE_CLICK', 'SIGNUP_SCREEN_FACEBOOK_CLICK', 'SIGNUP_SCREEN_KAKAO_CLICK', 'REGISTRATION_COMPLETE')
-      AND part_year = '2023'
-      AND upper(country) IN ('DE', 'KR')
-      AND ab_group BETWEEN 1 AND 5
-      AND DATE '1970-01-01' + CAST(floor(ts_ms / 86400000.0) AS INTEGER) BETWEEN DATE '2023-07-31' AND DATE '2023-08-02'
-      AND uid IS NOT NULL
-), last_signup_raw AS (
-    SELECT uid, country, event_type, ts_ms,
-           ROW_NUMBER() OVER (PARTITION BY uid
-                              ORDER BY ts_ms DESC, event_id DESC, country DESC, event_type DESC) AS rn
-    FROM slice
-    WHERE event_type <> 'REGISTRATION_COMPLETE'
-), registration AS (
-    SELECT uid, MAX(CASE WHEN event_type = 'REGISTRATION_COMPLETE' THEN 1 ELSE 0 END) AS converted
-    FROM slice
-    GROUP BY uid
-), credited AS (
-    SELECT l.uid, l.country AS country, l.event_type, r.converted
-    FROM last_signup_raw l
-    JOIN registration r ON r.uid = l.uid
-    WHERE l.rn = 1
-), counts AS (
-    SELECT country, event_type, COUNT(*) AS users, SUM(converted) AS converted
-    FROM credited
-    GROUP BY country, event_type
+SELECT click.country AS country,
+       click.event_type AS event_type,
+       count(*) AS users,
+       count_if(registered)::BIGINT AS converted,
+       avg(registered::INTEGER) AS cvr,
+       CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY click.country) AS share
+FROM (
+${user_journeys}
 )
-SELECT country, event_type,
-       CAST(users AS BIGINT) AS users,
-       CAST(converted AS BIGINT) AS converted,
-       CAST(converted AS DOUBLE) / users AS cvr,
-       CAST(users AS DOUBLE) / SUM(users) OVER (PARTITION BY country) AS share
-FROM counts
+WHERE click IS NOT NULL
+GROUP BY click.country, click.event_type

@@ -1,49 +1,14 @@
 -- The funnel in wide form: per raw country, a rate and a share column per signup method.
-WITH slice AS (
-    SELECT *
-    FROM app_events
-    WHERE event_type IN ('SIGNUP_SCREEN_EMAIL_CLICK', 'SIGNUP_SCREEN_GOOGLE_CLICK', 'SIGNUP_SCREEN_FACEBOOK_CLICK', 'SIGNUP_SCREEN_KAKAO_CLICK', 'REGISTRATION_COMPLETE')
-      AND part_year = '2023'
-      AND upper(country) IN ('DE', 'KR')
-      AND ab_group BETWEEN 1 AND 5
-      AND DATE '1970-01-01' + CAST(floor(ts_ms / 86400000.0) AS INTEGER) BETWEEN DATE '2023-07-31' AND DATE '2023-08-02'
-      AND uid IS NOT NULL
-), last_signup_raw AS (
-    SELECT uid, country, event_type, ts_ms,
-           ROW_NUMBER() OVER (PARTITION BY uid
-                              ORDER BY ts_ms DESC, event_id DESC, country DESC, event_type DESC) AS rn
-    FROM slice
-    WHERE event_type <> 'REGISTRATION_COMPLETE'
-), registration AS (
-    SELECT uid, MAX(CASE WHEN event_type = 'REGISTRATION_COMPLETE' THEN 1 ELSE 0 END) AS converted
-    FROM slice
-    GROUP BY uid
-), credited AS (
-    SELECT l.uid, l.country AS country, l.event_type, r.converted
-    FROM last_signup_raw l
-    JOIN registration r ON r.uid = l.uid
-    WHERE l.rn = 1
-), counts AS (
-    SELECT country, event_type, COUNT(*) AS users, SUM(converted) AS converted
-    FROM credited
-    GROUP BY country, event_type
-)
 SELECT country,
-       CAST(SUM(CASE WHEN event_type = 'SIGNUP_SCREEN_EMAIL_CLICK' THEN converted END) AS DOUBLE)
-           / SUM(CASE WHEN event_type = 'SIGNUP_SCREEN_EMAIL_CLICK' THEN users END) AS email_cvr,
-       CAST(COALESCE(SUM(CASE WHEN event_type = 'SIGNUP_SCREEN_EMAIL_CLICK' THEN users END), 0) AS DOUBLE)
-           / SUM(users) AS email_share,
-       CAST(SUM(CASE WHEN event_type = 'SIGNUP_SCREEN_GOOGLE_CLICK' THEN converted END) AS DOUBLE)
-           / SUM(CASE WHEN event_type = 'SIGNUP_SCREEN_GOOGLE_CLICK' THEN users END) AS google_cvr,
-       CAST(COALESCE(SUM(CASE WHEN event_type = 'SIGNUP_SCREEN_GOOGLE_CLICK' THEN users END), 0) AS DOUBLE)
-           / SUM(users) AS google_share,
-       CAST(SUM(CASE WHEN event_type = 'SIGNUP_SCREEN_FACEBOOK_CLICK' THEN converted END) AS DOUBLE)
-           / SUM(CASE WHEN event_type = 'SIGNUP_SCREEN_FACEBOOK_CLICK' THEN users END) AS facebook_cvr,
-       CAST(COALESCE(SUM(CASE WHEN event_type = 'SIGNUP_SCREEN_FACEBOOK_CLICK' THEN users END), 0) AS DOUBLE)
-           / SUM(users) AS facebook_share,
-       CAST(SUM(CASE WHEN event_type = 'SIGNUP_SCREEN_KAKAO_CLICK' THEN converted END) AS DOUBLE)
-           / SUM(CASE WHEN event_type = 'SIGNUP_SCREEN_KAKAO_CLICK' THEN users END) AS kakao_cvr,
-       CAST(COALESCE(SUM(CASE WHEN event_type = 'SIGNUP_SCREEN_KAKAO_CLICK' THEN users END), 0) AS DOUBLE)
-           / SUM(users) AS kakao_share
-FROM counts
+       max(cvr) FILTER (event_type = 'SIGNUP_SCREEN_EMAIL_CLICK') AS email_cvr,
+       coalesce(max(share) FILTER (event_type = 'SIGNUP_SCREEN_EMAIL_CLICK'), 0) AS email_share,
+       max(cvr) FILTER (event_type = 'SIGNUP_SCREEN_GOOGLE_CLICK') AS google_cvr,
+       coalesce(max(share) FILTER (event_type = 'SIGNUP_SCREEN_GOOGLE_CLICK'), 0) AS google_share,
+       max(cvr) FILTER (event_type = 'SIGNUP_SCREEN_FACEBOOK_CLICK') AS facebook_cvr,
+       coalesce(max(share) FILTER (event_type = 'SIGNUP_SCREEN_FACEBOOK_CLICK'), 0) AS facebook_share,
+       max(cvr) FILTER (event_type = 'SIGNUP_SCREEN_KAKAO_CLICK') AS kakao_cvr,
+       coalesce(max(share) FILTER (event_type = 'SIGNUP_SCREEN_KAKAO_CLICK'), 0) AS kakao_share
+FROM (
+${conversion_funnel}
+)
 GROUP BY country

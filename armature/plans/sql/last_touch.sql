@@ -1,15 +1,6 @@
 -- Each treated pilot user's last signup click in the first three days.
-SELECT uid, country, event_type, ts_ms, event_id
+SELECT uid, click.country AS country, click.event_type AS event_type, click.ts_ms AS ts_ms, click.event_id AS event_id
 FROM (
-    SELECT uid, country, event_type, ts_ms, event_id,
-           ROW_NUMBER() OVER (PARTITION BY uid
-                              ORDER BY ts_ms DESC, event_id DESC, country DESC, event_type DESC) AS rn
-    FROM app_events
-    WHERE event_type IN ('SIGNUP_SCREEN_EMAIL_CLICK', 'SIGNUP_SCREEN_GOOGLE_CLICK', 'SIGNUP_SCREEN_FACEBOOK_CLICK', 'SIGNUP_SCREEN_KAKAO_CLICK')
-      AND part_year = '2023'
-      AND upper(country) IN ('DE', 'KR')
-      AND ab_group BETWEEN 1 AND 5
-      AND DATE '1970-01-01' + CAST(floor(ts_ms / 86400000.0) AS INTEGER) BETWEEN DATE '2023-07-31' AND DATE '2023-08-02'
-      AND uid IS NOT NULL
+${user_journeys}
 )
-WHERE rn = 1
+WHERE click IS NOT NULL

@@ -36,6 +36,11 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new run folder and return it read back, for results that several steps read."""
+    return write_table(df, run_folder(df.sparkSession, name))
+
+
 def write_table(df: DataFrame, path: str, *, partition_by: list[str] | None = None, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as a Parquet table and return the table read back.
 
