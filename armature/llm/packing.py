@@ -31,8 +31,8 @@ END_ID = 1
 PLAN = "size_class int, low long, high long, sequence long, each int"
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
-#: Words, and their units, remembered by each worker; more are encoded again when they return.
-REMEMBERED = 500_000
+#: Words and parts of words remembered by each worker; forgotten ones are encoded again when they return.
+REMEMBERED = 1_000_000
 #: Lower-cased Latin text splits into these units under the vocabulary's own pattern.
 _LATIN = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[!-/:-@\[-`{-~]+")
 _LATIN_WORD = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
@@ -55,36 +55,30 @@ class WordEncoder:
         plain["pre_tokenizer"] = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
         self.unit = Tokenizer.from_str(json.dumps(plain))
         self.special = re.compile("|".join(re.escape(x["content"]) for x in plain["added_tokens"]) or r"(?!)")
-        self.words: dict[str, bytes] = {"": b""}
-        self.units: dict[str, bytes] = {}
+        self.ids: dict[str, bytes] = {"": b""}
 
     @staticmethod
-    def _ids(tokenizer, texts: list[str]) -> list[bytes]:
-        return [struct.pack(f"<{len(e)}I", *e.ids) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, words: set[str]) -> dict[str, bytes]:
-        """The ids of new words, which are remembered."""
-        latin = {w: _LATIN.findall(w.lower()) for w in words if _LATIN_WORD.fullmatch(w) and not self.special.search(w)}
-        if len(self.units) > REMEMBERED:
-            self.units = {}
-        units = {u for own in latin.values() for u in own}
-        new = [u for u in units if u not in self.units]
-        self.units.update(zip(new, self._ids(self.unit, new), strict=True))
-        ids = {w: b"".join(map(self.units.__getitem__, own)) for w, own in latin.items()}
-        other = [w for w in words if w not in latin]
-        ids.update(zip(other, self._ids(self.whole, other), strict=True))
-        if len(self.words) > REMEMBERED:
-            self.words = {"": b""}
-        self.words.update(ids)
-        return ids
+    def _encoded(tokenizer, texts: list[str]) -> zip:
+        encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return zip(texts, [struct.pack(f"<{len(e)}I", *e.ids) for e in encodings], strict=True)
+
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of new words, and of the units that Latin ones consist of."""
+        units = {w: [w.lower()] for w in words if w.isascii() and w.isalpha()}
+        rest = words.difference(units)
+        special = self.special.search(" ".join(rest))
+        units.update({w: _LATIN.findall(w.lower()) for w in rest if _LATIN_WORD.fullmatch(w) and not (special and self.special.search(w))})
+        self.ids.update(self._encoded(self.unit, list({u for own in units.values() for u in own}.difference(self.ids))))
+        self.ids.update([(w, b"".join(map(self.ids.__getitem__, own))) for w, own in units.items()])
+        self.ids.update(self._encoded(self.whole, list(rest.difference(units))))
 
     def encode(self, text: str) -> bytes:
+        if len(self.ids) > REMEMBERED:
+            self.ids = {"": b""}
         words = text.replace("\n", " ").split(" ")
-        known = list(map(self.words.get, words))
-        if missing := {w for w, ids in zip(words, known, strict=True) if ids is None}:
-            new = self._learn(missing)
-            known = [new[w] if ids is None else ids for w, ids in zip(words, known, strict=True)]
-        return b"".join(known)
+        if new := set(words).difference(self.ids):
+            self._learn(new)
+        return b"".join(map(self.ids.__getitem__, words))
 
 
 _encoder: dict[int, WordEncoder] = {}
