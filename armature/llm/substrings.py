@@ -31,8 +31,8 @@ from armature.llm.tables import stored
 
 WINDOW, CORE = 400, 256
 REACH = WINDOW - CORE
-#: Texts are hashed together up to about this many bytes.
-CHUNK = 1 << 20
+#: Texts are hashed together up to about this many bytes, and longer ones in pieces of this many windows.
+CHUNK = 1 << 18
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
 
@@ -90,49 +90,55 @@ def stretches(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     return own, first - starts[own], last - starts[own], cores[anchor], whole
 
 
+def _pieces(text: str | None) -> Iterator[tuple[int, bytes]]:
+    """The text's bytes from every ``CHUNK``-th window on, with the windows that start before the next piece."""
+    raw = (text or "").encode("utf-8", "replace")
+    for at in range(0, len(raw) - WINDOW + 1, CHUNK):
+        yield at, raw[at : at + CHUNK + WINDOW - 1]
+
+
 def _chunks(rows: Iterator[tuple]) -> Iterator[list[tuple]]:
-    """Rows whose last field is a text of at least ``WINDOW`` bytes, together up to about ``CHUNK`` bytes."""
+    """Rows whose last field is a piece of text, together up to about ``CHUNK`` bytes."""
     held, size = [], 0
     for row in rows:
-        if len(row[-1]) >= WINDOW:
-            held.append(row)
-            size += len(row[-1])
-            if size >= CHUNK:
-                yield held
-                held, size = [], 0
+        held.append(row)
+        size += len(row[-1])
+        if size >= CHUNK:
+            yield held
+            held, size = [], 0
     if held:
         yield held
 
 
-def _encoded(texts: pd.Series) -> list[bytes]:
-    return [(t or "").encode("utf-8", "replace") for t in texts]
-
-
 def _find_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Every stretch of every text; one that crosses two pieces comes in two parts."""
     for batch in batches:
-        for rows in _chunks(zip(batch["row_key"].tolist(), _encoded(batch["text"]), strict=True)):
+        pieces = ((key, at, raw) for key, text in zip(batch["row_key"].tolist(), batch["text"], strict=True) for at, raw in _pieces(text))
+        for rows in _chunks(pieces):
             own, first, last, core, whole = stretches([r[-1] for r in rows])
-            keys = np.array([r[0] for r in rows])
-            yield pd.DataFrame({"row_key": keys[own], "first": first, "last": last, "core": core.view(np.int64), "whole": whole.view(np.int64)})
+            keys, shift = np.array([r[0] for r in rows]), np.array([r[1] for r in rows])[own]
+            yield pd.DataFrame({"row_key": keys[own], "first": first + shift, "last": last + shift, "core": core.view(np.int64), "whole": whole.view(np.int64)})
 
 
 def _open_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Every window of the listed stretches, with its hash."""
     for batch in batches:
-        for rows in _chunks(zip(batch["row_key"].tolist(), batch["spans"], _encoded(batch["text"]), strict=True)):
-            texts = [r[-1] for r in rows]
-            starts = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
-            _, cores = run_hashes(np.frombuffer(b"".join(texts), np.uint8))
-            key, at, core = [], [], []
-            for (row_key, spans, _), start in zip(rows, starts, strict=False):
+        pieces = (
+            (key, at, inside, raw)
+            for key, spans, text in zip(batch["row_key"].tolist(), batch["spans"], batch["text"], strict=True)
+            for at, raw in _pieces(text)
+            if (inside := [s for s in spans if at <= s["first"] < at + CHUNK])
+        )
+        for rows in _chunks(pieces):
+            _, cores = run_hashes(np.frombuffer(b"".join(r[-1] for r in rows), np.uint8))
+            start, found = 0, []
+            for key, at, spans, raw in rows:
                 for span in spans:
                     own = np.arange(span["first"], span["last"] + 1)
-                    at.append(own + start)
-                    key.append(np.full(len(own), row_key))
-                    core.append(np.full(len(own), span["core"]))
-            places = np.concatenate(at)
-            offsets = np.repeat(starts[:-1], [sum(s["last"] - s["first"] + 1 for s in r[1]) for r in rows])
-            yield pd.DataFrame({"row_key": np.concatenate(key), "first": places - offsets, "core": np.concatenate(core), "whole": window_hashes(cores, places).view(np.int64)})
+                    found.append((np.full(len(own), key), own, np.full(len(own), span["core"]), own - at + start))
+                start += len(raw)
+            keys, first, core, places = map(np.concatenate, zip(*found, strict=True))
+            yield pd.DataFrame({"row_key": keys, "first": first, "core": core, "whole": window_hashes(cores, places).view(np.int64)})
 
 
 def merged_spans(spans: list) -> list[tuple[int, int]]:
@@ -201,7 +207,7 @@ def removal_digests(spans: DataFrame) -> DataFrame:
 
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            raw = _encoded(batch["text"])
+            raw = [(t or "").encode("utf-8", "replace") for t in batch["text"]]
             kept = [without_spans(t, s) for t, s in zip(raw, batch["spans"], strict=True)]
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"].astype("Int64"),

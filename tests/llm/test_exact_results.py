@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -41,6 +42,24 @@ def test_repeated_bytes_equal_a_count_of_all_windows(docs):
     assert any(0 < r[2] < r[1] for r in found)
 
 
+def test_long_texts_are_hashed_in_pieces_with_the_same_result(monkeypatch):
+    rng = np.random.default_rng(5)
+    shared = rng.integers(97, 123, 1500, np.uint8).tobytes().decode()
+    texts = [rng.integers(97, 123, n, np.uint8).tobytes().decode() + shared + "tail" for n in (0, 1234, 5000)]
+    batch = pd.DataFrame({"row_key": [1, 2, 3], "text": texts})
+
+    def windows():
+        found = pd.concat(substrings._find_stretches(iter([batch])))
+        spans = [[s for s in found.to_dict("records") if s["row_key"] == key] for key in batch["row_key"]]
+        opened = pd.concat(substrings._open_windows(iter([batch.assign(spans=spans)])))
+        return sorted(zip(opened["row_key"], opened["first"], opened["core"], opened["whole"], strict=True))
+
+    whole = windows()
+    assert len(whole) == sum(len(t) - 399 for t in texts)
+    monkeypatch.setattr(substrings, "CHUNK", 700)
+    assert windows() == whole
+
+
 def test_removing_repeats_keeps_all_columns_and_rows(docs):
     cut = substrings.remove_repeats(docs)
     assert cut.columns == docs.columns
