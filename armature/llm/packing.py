@@ -18,6 +18,7 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -81,7 +82,14 @@ class WordEncoder:
         return b"".join(map(self.ids.__getitem__, words))
 
 
-_encoder: dict[int, WordEncoder] = {}
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """The worker's encoder, which lives on from task to task.
+
+    Tasks must reach it through this function: a global that a task's own
+    function names is copied into every task.
+    """
+    return WordEncoder(definition)
 
 
 def tokenised_pieces(docs: DataFrame, tokenizer_file: str, capacity: int) -> DataFrame:
@@ -94,8 +102,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_file: str, capacity: int) -> Dat
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        key = hash(definition.value)
-        encoder = _encoder.setdefault(key, WordEncoder(definition.value)) if key not in _encoder else _encoder[key]
+        encoder = word_encoder(definition.value)
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             rows = []
