@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from armature.plans.workspace import run_folder, write_table
 
+#: Spark's setting to delete a query's shuffle files when it ends, not when the driver next collects garbage.
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``; any path that Spark can open works."""
@@ -17,9 +20,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
 
     Later steps start from the files, so a lost executor costs no recomputation
-    of what led to them.
+    of what led to them, and the write's shuffle files are dropped as it ends.
     """
-    return write_table(df, run_folder(df.sparkSession, name))
+    conf = df.sparkSession.conf
+    before = conf.get(DROP_SHUFFLES)
+    conf.set(DROP_SHUFFLES, "true")
+    try:
+        return write_table(df, run_folder(df.sparkSession, name))
+    finally:
+        conf.set(DROP_SHUFFLES, before)
 
 
 def numbered(df: DataFrame, group: str, order: list[Column], out: str) -> DataFrame:
