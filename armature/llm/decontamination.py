@@ -1,10 +1,8 @@
-"""Find documents that hold passages of a benchmark, by latent semantic retrieval.
+"""Find documents that hold passages of a benchmark.
 
-The benchmark's passages are TF-IDF vectors over their own words, with document
-frequencies counted over the whole corpus.  A randomised SVD, whose products
-are summed over the passages' partitions, gives their latent space.  Every
-document is cut into overlapping windows of words, each folded into that space
-and compared with all passages by cosine.  Candidates are then checked word by
+Every document is cut into overlapping windows, each longer than the passage it
+is compared with.  A window is a candidate if the passage's words in it weigh
+enough for a copy; rare words weigh more.  Candidates are then checked word by
 word: the longest common subsequence with the passage, and whether the
 passage's answer, its closing words, is there as well.  A reworded copy passes
 with a shorter subsequence if it has the answer.
@@ -25,9 +23,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK = 256
-#: Words in half a window.
+#: Words in a block; windows are runs of whole blocks.
 HALF = 24
 ANSWER_WORDS = 6
+#: So many of the closing words are looked up to find where a reworded copy may end.
+CLOSING = 3
+#: Words of a document whose scores are held at once; a multiple of ``HALF``.
+PIECE = 512 * HALF
 MATCHES = "array<struct<item_id:long,cosine:double,common:double,answer:boolean>>"
 _PLAIN = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
@@ -52,40 +54,96 @@ def common_share(passage: list[bytes], words: list[bytes]) -> float:
 
 
 class PassageIndex:
-    """The latent vectors of a block of passages, and the search of one document."""
-
-    def __init__(self, items: list[tuple[int, list[bytes]]], weights: dict[bytes, float], basis: dict[bytes, np.ndarray], least_cosine: float):
-        self.items, self.least = items, least_cosine
-        self.places = {w: i for i, w in enumerate(w for w in basis if weights[w] > 0)}
-        self.weights = np.array([weights[w] for w in self.places])
-        self.folded = np.array([basis[w] for w in self.places], np.float32).reshape(len(self.places), -1) * self.weights[:, None].astype(np.float32)
-        vectors, norms = [], []
-        for _, words in items:
-            own = [self.places[w] for w in words if w in self.places]
-            vectors.append(self.folded[own].sum(axis=0))
-            norms.append(np.sqrt((np.bincount(own, minlength=1) ** 2 * np.append(self.weights, 0)[: max(own, default=0) + 1] ** 2).sum()) if own else np.inf)
-        self.vectors, self.norms = np.array(vectors, np.float32), np.array(norms, np.float32)
+    """The word scores of a block of passages, and the search of one document.
+
+    A text that holds ``copied`` of a passage's words weighs at least as much as
+    that share of the passage's lightest words.  No window below this weight can
+    hold a copy, whatever the weights are; all others are checked word by word.
+    """
+
+    def __init__(self, items: list[tuple[int, list[bytes]]], weights: dict[bytes, float], copied: float, reworded: float):
+        # passages of one window length stand side by side
+        self.items = sorted(items, key=lambda item: len(item[1]))
+        self.copied, self.reworded = copied, reworded
+        self.places = {w: i for i, w in enumerate(dict.fromkeys(w for _, words in self.items for w in words))}
+        self.weights = np.array([*(weights[w] for w in self.places), 0.0])
+        # whole numbers, so that sums are exact
+        heavy = np.maximum(1, np.round(8 * self.weights))
+        self.scores = np.zeros((len(self.places), len(items)), np.float32)
+        self.needed, self.needed_reworded = np.zeros(len(items)), np.zeros(len(items))
+        self.steps, self.closings = np.zeros(len(items), int), {}
+        for i, (_, words) in enumerate(self.items):
+            own = np.array([self.places[w] for w in words])
+            self.scores[own, i] = heavy[own]
+            lightest, shares = np.append(0, np.cumsum(np.sort(heavy[own]))), np.arange(len(own) + 1) / len(own)
+            self.needed[i], self.needed_reworded[i] = (lightest[min(np.searchsorted(shares, x), len(own))] for x in (copied, reworded))
+            if len(own) >= CLOSING + 2:
+                # the first and last closing word may be glued to a neighbour
+                first = max(0, len(own) - ANSWER_WORDS) + 1
+                self.closings.setdefault(int(self._keys(own[first : first + CLOSING])[0]), []).append(i)
+            else:
+                self.needed[i] = min(self.needed[i], self.needed_reworded[i])
+            step = -(-len(own) // HALF)
+            coarse = 1 << max(0, step.bit_length() - 2)
+            self.steps[i] = -(-step // coarse) * coarse
+        self.closing_keys = np.array(sorted(self.closings), np.int64)
+
+    def _keys(self, ids: np.ndarray) -> np.ndarray:
+        """One number for each run of ``CLOSING`` words."""
+        size = len(self.places) + 1
+        return (ids[:-2] * size + ids[1:-1]) * size + ids[2:]
+
+    def _candidates(self, ids: np.ndarray) -> set[tuple[int, int]]:
+        """Passage and first block of every window that may hold a copy."""
+        blocks = -(-len(ids) // HALF)
+        sums = np.zeros((blocks + 1, len(self.items)))
+        for start in range(0, len(ids), PIECE):
+            part = ids[start : start + PIECE]
+            at = np.flatnonzero(part < len(self.places))
+            if len(at):
+                own, first = np.unique(at // HALF, return_index=True)
+                sums[1 + start // HALF + own] = np.add.reduceat(self.scores[part[at]], first, axis=0)
+        np.cumsum(sums, axis=0, out=sums)
+        found = set()
+        lengths, begins = np.unique(self.steps, return_index=True)
+        for step, low, high in zip(lengths.tolist(), begins, [*begins[1:], len(self.items)], strict=True):
+            starts = np.arange(0, blocks, step)
+            held = sums[np.minimum(starts + 3 * step + 2, blocks), low:high] - sums[starts, low:high]
+            windows, items = np.nonzero(held >= self.needed[low:high])
+            found.update(zip((items + low).tolist(), (windows * step).tolist(), strict=True))
+        if len(ids) >= CLOSING and len(self.closing_keys):
+            keys = self._keys(ids)
+            near = np.minimum(np.searchsorted(self.closing_keys, keys), len(self.closing_keys) - 1)
+            for at in np.flatnonzero(self.closing_keys[near] == keys).tolist():
+                for i in self.closings[int(keys[at])]:
+                    step, block = int(self.steps[i]), at // HALF
+                    for start in range(max(0, -(-(block - 3 * step - 1) // step) * step), block + 1, step):
+                        if sums[min(start + 3 * step + 2, blocks), i] - sums[start, i] >= self.needed_reworded[i]:
+                            found.add((i, start))
+        return found
+
+    def _cosine(self, item: int, ids: np.ndarray) -> float:
+        """TF-IDF cosine of the passage with the stretch of its length that shares most with it."""
+        own = np.array([self.places[w] for w in self.items[item][1]])
+        counts, squares, size = np.bincount(own, minlength=len(self.weights)), self.weights**2, min(len(own), len(ids))
+        sums = np.append(0, np.cumsum(counts[ids] * squares[ids]))
+        at = int((sums[size:] - sums[:-size]).argmax())
+        there = np.bincount(ids[at : at + size], minlength=len(self.weights))
+        norms = (counts**2 * squares).sum() * (there**2 * squares).sum()
+        return float((counts * there * squares).sum() / np.sqrt(norms)) if norms else 0.0
 
     def search(self, words: list[bytes]) -> dict[int, tuple[float, bool, float]]:
-        """Passages found in the document: common share, answer, cosine, by index."""
-        ids = np.fromiter(map(self.places.get, words, repeat(-1)), np.int64, len(words))
-        at = np.flatnonzero(ids >= 0)
-        if not len(at):
-            return {}
-        blocks, first = np.unique(at // HALF, return_index=True)
-        sums = np.zeros((len(words) // HALF + 2, self.folded.shape[1]), np.float32)
-        sizes = np.zeros(len(sums), np.float32)
-        sums[blocks] = np.add.reduceat(self.folded[ids[at]], first, axis=0)
-        sizes[blocks] = np.add.reduceat(self.weights[ids[at]] ** 2, first)
-        windows, norms = sums[:-1] + sums[1:], np.sqrt(sizes[:-1] + sizes[1:])
-        # a window with few of the listed words is measured by the passage's length, not its own
-        cosines = windows @ self.vectors.T / self.norms / np.maximum(norms[:, None], self.norms)
+        """Passages held by the document: common share, answer, cosine, by index."""
+        ids = np.fromiter(map(self.places.get, words, repeat(len(self.places))), np.int64, len(words))
         found: dict[int, tuple[float, bool, float]] = {}
-        for window, item in zip(*np.nonzero(cosines >= self.least), strict=True):
+        for item, block in sorted(self._candidates(ids)) if len(ids) else ():
+            if found.get(item, (0.0, False))[:2] == (1.0, True):
+                continue
             passage = self.items[item][1]
-            near = words[max(0, window * HALF - len(passage)) : (window + 2) * HALF + len(passage)]
-            share, answer = common_share(passage, near), b" ".join(passage[-ANSWER_WORDS:]) in b" ".join(near)
-            found[item] = max(found.get(item, (0.0, False, 0.0)), (share, answer, float(cosines[window, item])))
+            part = slice(block * HALF, (block + 3 * int(self.steps[item]) + 2) * HALF)
+            share, answer = common_share(passage, words[part]), b" ".join(passage[-ANSWER_WORDS:]) in b" ".join(words[part])
+            if share >= self.copied or (share >= self.reworded and answer):
+                found[item] = max(found.get(item, (0.0, False, 0.0)), (share, answer, self._cosine(item, ids[part])))
         return found
 
 
@@ -146,7 +204,7 @@ def latent_basis(passages: DataFrame, weights: dict[bytes, float], rank: int) ->
     return {words[r["place"]]: np.array(r["part"], np.float32) for r in rows}
 
 
-def passage_indexes(docs: DataFrame, benchmark: DataFrame, least_cosine: float = 0.3) -> list[PassageIndex]:
+def passage_indexes(docs: DataFrame, benchmark: DataFrame, copied: float, reworded: float) -> list[PassageIndex]:
     """One index for each block of up to ``BLOCK`` passages; passages without words are left out."""
     passages = benchmark.where("text is not null and item_id is not null").select(F.col("item_id").cast("long"), "text").distinct()
     items = sorted((r["item_id"], r["text"]) for r in passages.collect())
@@ -159,13 +217,11 @@ def passage_indexes(docs: DataFrame, benchmark: DataFrame, least_cosine: float =
         weights = {w: float(np.log((total + 2) / (counts.get(w, 0) + 1))) for _, words, _ in block for w in words}
         rare = {w for w, x in weights.items() if x > np.log(10)}
         weights = {w: x if w in rare or any(w in words and rare.isdisjoint(words) for _, words, _ in block) else 0.0 for w, x in weights.items()}
-        table = docs.sparkSession.createDataFrame([(text,) for _, _, text in block], "text string")
-        basis = latent_basis(table, weights, min(len(block) + 8, len(weights)))
-        indexes.append(PassageIndex([(i, words) for i, words, _ in block], weights, basis, least_cosine))
+        indexes.append(PassageIndex([(i, words) for i, words, _ in block], weights, copied, reworded))
     return indexes
 
 
-def _matcher(shared: Broadcast, copied: float, reworded: float):
+def _matcher(shared: Broadcast):
     @F.pandas_udf(MATCHES)
     def match(texts: pd.Series) -> pd.Series:
         index, out = shared.value, []
@@ -174,7 +230,6 @@ def _matcher(shared: Broadcast, copied: float, reworded: float):
             out.append([
                 {"item_id": index.items[i][0], "cosine": cosine, "common": share, "answer": answer}
                 for i, (share, answer, cosine) in sorted(hits.items())
-                if share >= copied or (share >= reworded and answer)
             ])
         return pd.Series(out, dtype=object)
 
@@ -188,8 +243,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, copied: float = 0.8
     ``reworded`` of them and its closing words.  Null and empty texts hold none.
     """
     found = [F.array().cast(MATCHES)]
-    for index in passage_indexes(docs, benchmark):
-        found.append(_matcher(docs.sparkSession.sparkContext.broadcast(index), copied, reworded)(F.col("text").cast("string")))
+    for index in passage_indexes(docs, benchmark, copied, reworded):
+        found.append(_matcher(docs.sparkSession.sparkContext.broadcast(index))(F.col("text").cast("string")))
     return F.concat(*found)
 
 

@@ -52,6 +52,21 @@ def test_benchmark_passages_are_found_and_clean_documents_are_not(spark, benchma
     assert decontamination.contaminated(table.limit(0), benchmark).count() == 0
 
 
+def test_long_passages_are_found_whole_and_reworded(spark):
+    passages = {1: prose(110, 90), 2: prose(111, 400), 3: prose(112, 2500)}
+    rows = []
+    for i, text in passages.items():
+        reworded = text.split()
+        for at in range(0, len(reworded) - 6):
+            if at % 5 in (1, 3):
+                reworded[at] = "other"
+        rows += [(i, f"{prose(40 + i, 130)} {text} {prose(50 + i, 70)}"), (10 + i, f"{prose(60 + i, 35)} {' '.join(reworded)}")]
+        rows += [(20 + i, " ".join(text.split()[: len(text.split()) // 2]))]
+    benchmark = spark.createDataFrame(list(passages.items()), "item_id long, text string")
+    found = decontamination.contaminated(documents(spark, rows), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(i + k, i) for i in passages for k in (0, 10)}
+
+
 def test_common_share_is_the_longest_common_subsequence():
     rng = random.Random(3)
     for _ in range(50):
