@@ -213,10 +213,7 @@ def passage_indexes(docs: DataFrame, benchmark: DataFrame, copied: float, reword
     indexes = []
     for at in range(0, len(items), BLOCK):
         block = items[at : at + BLOCK]
-        # words in more than a tenth of the documents say nothing about a passage, unless it has no others
         weights = {w: float(np.log((total + 2) / (counts.get(w, 0) + 1))) for _, words, _ in block for w in words}
-        rare = {w for w, x in weights.items() if x > np.log(10)}
-        weights = {w: x if w in rare or any(w in words and rare.isdisjoint(words) for _, words, _ in block) else 0.0 for w, x in weights.items()}
         indexes.append(PassageIndex([(i, words) for i, words, _ in block], weights, copied, reworded))
     return indexes
 

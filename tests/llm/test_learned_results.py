@@ -67,6 +67,19 @@ def test_long_passages_are_found_whole_and_reworded(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(i + k, i) for i in passages for k in (0, 10)}
 
 
+def test_copies_without_the_rare_words_of_a_passage_are_found(spark):
+    common, often_copied = prose(120, 40).split(), prose(121, 40).split()
+    common[5:30:8] = ["rareone", "raretwo", "rarethree", "rarefour"]
+    often_copied[4:34:6] = ["seldomone", "seldomtwo", "seldomthree", "seldomfour", "seldomfive"]
+    benchmark = spark.createDataFrame([(1, " ".join(common)), (2, " ".join(often_copied))], "item_id long, text string")
+    edited = [" ".join("other" if w.startswith(("rare", "seldom")) else w for w in words) for words in (common, often_copied)]
+    rows = [(i, " ".join(random.Random(i).sample(common[:5] + common[30:] + edited[0].split(), 50))) for i in range(60)]
+    rows += [(100, f"{prose(70, 60)} {edited[0]} {prose(71, 20)}")]
+    rows += [(200 + i, f"{prose(80 + i, 60)} {edited[1]}") for i in range(30)]
+    found = decontamination.contaminated(documents(spark, rows), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(100, 1), *((200 + i, 2) for i in range(30))}
+
+
 def test_common_share_is_the_longest_common_subsequence():
     rng = random.Random(3)
     for _ in range(50):
