@@ -110,17 +110,25 @@ def _beside(tag: str, attributes: str, in_article: bool) -> bool:
     return bool(names) and tag not in ("body", "html", "article", "main") and not _ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
 
 
-def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
-    """Text, words, linked words, in an article?, beside it? of each text block, in page order."""
+@dataclass(frozen=True)
+class Place:
+    """Where a block stands: its innermost article element (0: none), and how many menus, sidebars and the like are around the block and around that element."""
+
+    article: int = 0
+    marks: int = 0
+    outer_marks: int = 0
+
+
+def text_blocks(page: str) -> list[tuple[str, int, int, Place]]:
+    """Text, words, linked words and place of each text block, in page order."""
     blocks, parts, linked = [], [], [0]
-    open_tags: list[tuple[str, bool, bool]] = []  # name, in an article, beside it
-    links = at = 0
+    open_tags: list[tuple[str, Place]] = []
+    links = at = articles = 0
 
     def close() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            _, inside, beside = open_tags[-1] if open_tags else ("", False, False)
-            blocks.append((text, text.count(" ") + 1, min(linked[0], text.count(" ") + 1), inside, beside))
+            blocks.append((text, text.count(" ") + 1, min(linked[0], text.count(" ") + 1), open_tags[-1][1] if open_tags else Place()))
         parts.clear()
         linked[0] = 0
 
@@ -148,22 +156,45 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
                 del open_tags[depth:]
                 links = 0
         elif tag not in _VOID and tag != "p":
-            _, inside, beside = open_tags[-1] if open_tags else ("", False, False)
-            inside = inside or tag in _ARTICLE
-            open_tags.append((tag, inside, beside or _beside(tag, attributes, inside)))
+            place = open_tags[-1][1] if open_tags else Place()
+            if tag in _ARTICLE:
+                articles += 1
+                place = Place(articles, place.marks, place.marks)
+            elif _beside(tag, attributes, place.article > 0):
+                place = Place(place.article, place.marks + 1, place.outer_marks)
+            open_tags.append((tag, place))
     add(page[at:])
     close()
     return blocks
 
 
+def _in_article_and_beside(blocks: list[tuple[str, int, int, Place]]) -> list[tuple[bool, bool]]:
+    """Whether each block is in the page's article, and whether it is beside it.
+
+    Article elements also hold comments and teasers, and a wrapper named after
+    a sidebar may hold the whole page.  So the article elements count that stand
+    in the fewest such places, among those of some length, and only if one of
+    them has as many unlinked words as the text outside article elements.
+    """
+    sizes: dict[tuple[int, int], int] = {}
+    for _, words, linked, place in blocks:
+        if place.article and place.marks == place.outer_marks:
+            key = (place.article, place.outer_marks)
+            sizes[key] = sizes.get(key, 0) + words - linked
+    longest = max(sizes.values(), default=0)
+    marks = min((m for (_, m), size in sizes.items() if 5 * size >= longest), default=0)
+    outside = sum(words - linked for _, words, linked, place in blocks if not place.article and place.marks <= marks)
+    if not sizes or max(size for (_, m), size in sizes.items() if m <= marks) < outside:
+        return [(False, place.marks > 0) for *_, place in blocks]
+    return [(place.article > 0, not place.article or place.marks > place.outer_marks or place.outer_marks > marks) for *_, place in blocks]
+
+
 def main_text(page: str | None) -> str:
     """The article's blocks, joined by single spaces; empty if the page has none."""
     blocks = text_blocks(page or "")
-    has_article = any(b[3] for b in blocks)
-    shape = [(0, 0.0), *((words, linked / words) for _, words, linked, _, _ in blocks), (0, 0.0)]
+    shape = [(0, 0.0), *((words, linked / words) for _, words, linked, _ in blocks), (0, 0.0)]
     tree, kept = article_tree(), []
-    for i, (text, _, _, inside, beside) in enumerate(blocks, 1):
-        beside = beside or (has_article and not inside)
+    for i, ((text, *_), (inside, beside)) in enumerate(zip(blocks, _in_article_and_beside(blocks), strict=True), 1):
         if tree((*shape[i], *shape[i - 1], *shape[i + 1], int(inside), int(beside))):
             kept.append(text)
     return " ".join(kept)

@@ -124,6 +124,19 @@ def test_main_text_is_the_article_alone():
     assert extraction.main_text(PAGE) == "A & B First bold words here. Second line."
 
 
+LONG = "Long enough to be read as the text of the page, with a good number of plain words and no links at all in any of it."
+
+
+@pytest.mark.parametrize("page", [
+    f'<div><p>{LONG}</p><p>{LONG}</p></div><div id="comments"><article><p>I liked this a lot.</p></article><article><p>So did I.</p></article></div>',
+    f'<div><p>{LONG}</p><p>{LONG}</p></div><article><a href="/n">The next story</a></article><article><a href="/m">One more</a></article>',
+    f'<div class="content-sidebar-wrap"><article><p>{LONG}</p><p>{LONG}</p></article><div class="sidebar"><p>{LONG}</p></div></div>',
+    f'<main><div class="with-sidebar"><article><p>{LONG}</p><p>{LONG}</p></article><section id="comments"><article><p>{LONG}</p></article></section></div></main>',
+])
+def test_main_text_is_found_beside_other_articles_and_in_named_wrappers(page):
+    assert extraction.main_text(page) == f"{LONG} {LONG}"
+
+
 def test_pages_without_an_article_element_and_odd_pages(spark):
     text = "Long enough to be read as an article paragraph, with a good number of plain words and no links at all in it."
     menu = "".join(f'<li><a href="/{i}">Link {i}</a></li>' for i in range(5))
