@@ -47,12 +47,15 @@ LABELLED = (
     (60, 0.0, 45, 0.0, 52, 0.0, 1, 0, 1), (8, 0.0, 0, 0.0, 60, 0.0, 1, 0, 1), (3, 0.0, 40, 0.0, 35, 0.0, 1, 0, 1),
     (1, 0.0, 9, 0.0, 0, 0.0, 1, 0, 1), (25, 0.2, 30, 0.0, 12, 0.1, 1, 0, 1), (140, 0.0, 1, 1.0, 6, 0.0, 1, 0, 1),
     (4, 1.0, 50, 0.0, 48, 0.0, 1, 0, 1), (2, 0.0, 1, 1.0, 3, 0.0, 1, 0, 1), (12, 0.0, 14, 0.0, 9, 0.0, 1, 0, 1),
+    (9, 0.0, 48, 0.0, 6, 1.0, 1, 0, 1), (2, 0.0, 55, 0.0, 1, 1.0, 1, 0, 1), (5, 0.0, 2, 1.0, 9, 0.9, 1, 0, 1),
+    (13, 0.1, 30, 0.0, 2, 1.0, 1, 0, 1), (3, 0.0, 0, 0.0, 12, 0.8, 1, 0, 1), (7, 0.0, 6, 0.0, 3, 1.0, 1, 0, 1),
     (18, 0.0, 60, 0.0, 22, 0.0, 1, 1, 0), (5, 0.0, 80, 0.0, 0, 0.0, 1, 1, 0), (35, 0.1, 90, 0.0, 33, 0.0, 1, 1, 0),
     (1, 1.0, 1, 1.0, 1, 1.0, 0, 1, 0), (14, 0.0, 1, 1.0, 8, 0.0, 0, 1, 0), (9, 0.0, 70, 0.0, 0, 0.0, 0, 1, 0),
     (40, 0.0, 2, 1.0, 60, 0.0, 0, 1, 0), (6, 0.0, 0, 0.0, 50, 0.0, 0, 1, 0), (30, 0.0, 60, 0.0, 0, 0.0, 0, 1, 0),
     (2, 1.0, 2, 1.0, 2, 1.0, 0, 1, 0), (75, 0.0, 1, 1.0, 9, 0.0, 0, 1, 0),
     (55, 0.0, 48, 0.0, 61, 0.0, 0, 0, 1), (33, 0.05, 7, 0.0, 40, 0.0, 0, 0, 1), (7, 0.0, 4, 0.9, 58, 0.0, 0, 0, 1),
     (90, 0.0, 2, 1.0, 3, 1.0, 0, 0, 1), (22, 0.0, 64, 0.0, 5, 1.0, 0, 0, 1), (9, 0.0, 38, 0.0, 44, 0.0, 0, 0, 1),
+    (3, 0.0, 2, 1.0, 60, 0.0, 0, 0, 1), (2, 0.0, 44, 0.0, 52, 0.0, 0, 0, 1), (4, 0.0, 35, 0.0, 28, 0.1, 0, 0, 1),
     (2, 1.0, 2, 1.0, 2, 1.0, 0, 0, 0), (3, 1.0, 50, 0.0, 2, 1.0, 0, 0, 0), (12, 0.8, 3, 1.0, 6, 0.7, 0, 0, 0),
     (2, 1.0, 2, 1.0, 40, 0.0, 0, 0, 0), (2, 1.0, 45, 0.0, 2, 1.0, 0, 0, 0), (6, 1.0, 3, 1.0, 30, 0.0, 0, 0, 0),
     (4, 0.0, 2, 1.0, 3, 1.0, 0, 0, 0), (20, 0.6, 4, 1.0, 5, 1.0, 0, 0, 0), (3, 0.0, 0, 0.0, 2, 1.0, 0, 0, 0),

@@ -137,6 +137,12 @@ def test_main_text_is_found_beside_other_articles_and_in_named_wrappers(page):
     assert extraction.main_text(page) == f"{LONG} {LONG}"
 
 
+def test_short_article_blocks_before_links_are_kept():
+    menu = '<ul><li><a href="/a">Share this</a></li><li><a href="/b">Print</a></li></ul>'
+    page = f'<article><h2>Further reading</h2><p><a href="/c">A linked paragraph of some length</a></p><p>{LONG}</p><p>That was all.</p></article><nav>{menu}</nav>'
+    assert extraction.main_text(page) == f"Further reading A linked paragraph of some length {LONG} That was all."
+
+
 def test_pages_without_an_article_element_and_odd_pages(spark):
     text = "Long enough to be read as an article paragraph, with a good number of plain words and no links at all in it."
     menu = "".join(f'<li><a href="/{i}">Link {i}</a></li>' for i in range(5))
