@@ -60,15 +60,20 @@ class EvidenceModel:
         return np.clip((self.weights * np.array([*features(text, self.lexicon), 1.0])).sum(axis=1), -12, 12)
 
 
-def toxic_words(sample: DataFrame, at_least: int = 5, at_most: int = 500) -> dict[str, float]:
-    """Words far more frequent in toxic than in other documents, with their log ratio of document frequencies."""
+def toxic_words(sample: DataFrame, at_least: int = 5) -> dict[str, float]:
+    """Words far more frequent in toxic than in other texts, with their log ratio of document frequencies.
+
+    Copies count as one text, split by their labels.  A listed word is in a
+    fiftieth of the toxic texts, which bounds the list by their length.
+    """
+    sample = sample.groupBy("text").agg(F.avg("toxic").alias("toxic"))
     sizes = sample.agg(F.sum("toxic").alias("t"), F.count(F.lit(1)).alias("n")).first()
     toxic, other = max(sizes["t"] or 0, 1), max((sizes["n"] or 0) - (sizes["t"] or 0), 1)
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1)))
     counts = sample.select("toxic", F.explode(words).alias("word")).groupBy("word").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("o"))
     weight = F.log((F.col("t") + 0.5) / toxic) - F.log((F.col("o") + 0.5) / other)
-    listed = counts.where((F.col("t") >= at_least) & (F.col("t") >= 0.02 * toxic)).select("word", "t", weight.alias("weight")).where("weight > 3")
-    return {r["word"]: r["weight"] for r in listed.orderBy(F.desc("t"), "word").limit(at_most).collect()}
+    listed = counts.where((F.col("t") >= at_least) & (F.col("t") >= 0.02 * toxic)).select("word", weight.alias("weight")).where("weight > 3")
+    return {r["word"]: r["weight"] for r in listed.orderBy("word").collect()}
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000) -> EvidenceModel:

@@ -111,6 +111,14 @@ def test_toxic_and_garbled_documents_are_told_from_clean_ones(spark):
     assert quality.site_posteriors(docs.limit(0), quality.fit(docs.limit(0), marks.limit(0)), "source", "lang").count() == 0
 
 
+def test_copies_of_a_toxic_text_do_not_push_out_other_toxic_words(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    own = " ".join(f"own{a}{b}" for a in letters for b in letters)
+    shared = " ".join(f"vile{a}{b}" for a in letters for b in letters)  # stands for abuse
+    rows = [(own, 1)] * 60 + [(f"{prose(i, 20)} {shared}", 1) for i in range(30)] + [(prose(100 + i, 60), 0) for i in range(100)]
+    assert set(quality.toxic_words(spark.createDataFrame(rows, "text string, toxic int"))) == set(shared.split())
+
+
 PAGE = """<!doctype html><html><head><title>T</title><style>p{}</style></head><body class="post">
 <header><a href="/">Home</a> The site</header><nav><ul><li><a href="/a">One</a><li><a href="/b">Two</a></ul></nav>
 <div class="cookie-notice">We use cookies to make this page better for you and for us all.</div>
