@@ -119,10 +119,10 @@ def _calibrate(model: LanguageModel, held: list[tuple[str, int]], lost: float =
 def training_rows(labelled: DataFrame, per_language: int) -> DataFrame:
     """About ``per_language`` rows of each ``lang``, chosen by a hash of ``doc_id``; rarer languages give all they have."""
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1_000_000))
+    draw = F.xxhash64("doc_id", F.lit("language"))
     chosen = F.lit(False)
     for lang, n in counts.items():
-        chosen = chosen | ((F.col("lang") == lang) & (draw < int(1_000_000 * min(1.0, per_language / n))))
+        chosen = chosen | ((F.col("lang") == lang) & (draw <= min(2**64, 2**64 * per_language // n) - 2**63 - 1))
     return labelled.where(chosen)
 
 

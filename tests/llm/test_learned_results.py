@@ -32,6 +32,12 @@ def test_held_out_languages_are_recognised(spark):
     assert language.fit(table.limit(0)) is None
 
 
+def test_languages_of_any_size_give_training_rows(spark):
+    table = spark.range(40_000_000).select(F.col("id").alias("doc_id"), F.lit("aa").alias("lang"))
+    assert 10 < language.training_rows(table, 30).count() < 60
+    assert language.training_rows(table.limit(20), 30).count() == 20
+
+
 @pytest.fixture(scope="module")
 def benchmark(spark):
     items = [(1, prose(100, 30)), (2, prose(101, 45)), (3, None), (4, "..."), (2, prose(101, 45))]
