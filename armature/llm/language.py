@@ -75,7 +75,7 @@ def train(texts: list[str], labels: list[str], dims: int = 16, rounds: int = 3,
     held, used = rows[::4], [r for i, r in enumerate(rows) if i % 4]
     samples = []
     for text, label in used or held:
-        samples.append((text[: 1 << 16], label))
+        samples.append((text, label))
         for _ in range(3):
             at, size = rng.integers(0, len(text)), rng.integers(10, 200)
             samples.append((text[at : at + size], label))

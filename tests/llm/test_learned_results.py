@@ -32,6 +32,15 @@ def test_held_out_languages_are_recognised(spark):
     assert language.fit(table.limit(0)) is None
 
 
+def test_long_texts_are_learned_whole(monkeypatch):
+    seen, subwords = set(), language.subwords
+    monkeypatch.setattr(language, "subwords", lambda text: seen.add(text) or subwords(text))
+    texts = [speech(lang, i, 12_000) for i, lang in enumerate(["aa", "bb"] * 4)]
+    assert min(map(len, texts)) > 1 << 16
+    language.train(texts, ["aa", "bb"] * 4)
+    assert seen.issuperset(texts)
+
+
 def test_languages_of_any_size_give_training_rows(spark):
     table = spark.range(40_000_000).select(F.col("id").alias("doc_id"), F.lit("aa").alias("lang"))
     assert 10 < language.training_rows(table, 30).count() < 60
