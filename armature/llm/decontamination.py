@@ -71,10 +71,11 @@ class PassageIndex:
         heavy = np.maximum(1, np.round(8 * self.weights))
         self.scores = np.zeros((len(self.places), len(items)), np.float32)
         self.needed, self.needed_reworded = np.zeros(len(items)), np.zeros(len(items))
-        self.steps, self.closings = np.zeros(len(items), int), {}
+        self.steps, self.closings, self.counts = np.zeros(len(items), int), {}, []
         for i, (_, words) in enumerate(self.items):
             own = np.array([self.places[w] for w in words])
             self.scores[own, i] = heavy[own]
+            self.counts.append(np.unique(own, return_counts=True))
             lightest, shares = np.append(0, np.cumsum(np.sort(heavy[own]))), np.arange(len(own) + 1) / len(own)
             self.needed[i], self.needed_reworded[i] = (lightest[min(np.searchsorted(shares, x), len(own))] for x in (copied, reworded))
             if len(own) >= CLOSING + 2:
@@ -141,7 +142,15 @@ class PassageIndex:
                 continue
             passage = self.items[item][1]
             part = slice(block * HALF, (block + 3 * int(self.steps[item]) + 2) * HALF)
-            share, answer = common_share(passage, words[part]), b" ".join(passage[-ANSWER_WORDS:]) in b" ".join(words[part])
+            own, counts = self.counts[item]
+            # no subsequence is longer than the words in common, in any order
+            most = np.minimum(np.bincount(ids[part], minlength=len(self.weights))[own], counts).sum() / len(passage)
+            if most < min(self.copied, self.reworded):
+                continue
+            answer = b" ".join(passage[-ANSWER_WORDS:]) in b" ".join(words[part])
+            if most < self.copied and not answer:
+                continue
+            share = common_share(passage, words[part])
             if share >= self.copied or (share >= self.reworded and answer):
                 found[item] = max(found.get(item, (0.0, False, 0.0)), (share, answer, self._cosine(item, ids[part])))
         return found
@@ -166,44 +175,6 @@ def document_frequencies(docs: DataFrame, words: set[bytes]) -> tuple[dict[bytes
     return found, found.pop(b"", 0)
 
 
-def latent_basis(passages: DataFrame, weights: dict[bytes, float], rank: int) -> dict[bytes, np.ndarray]:
-    """An orthonormal basis of the passages' term space: each word's row in ``rank`` dimensions.
-
-    A randomised range finder: each partition multiplies its TF-IDF rows A with
-    random vectors R and returns its part of A'(AR); the sum is orthonormalised.
-    """
-    words = sorted(weights)
-    places = {w: i for i, w in enumerate(words)}
-    scale = np.array([weights[w] for w in words])
-
-    def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        random = np.random.default_rng(11).normal(size=(len(words), rank))
-        product = np.zeros((len(words), rank))
-        for batch in batches:
-            for text in batch["text"]:
-                own, counts = np.unique([places[w] for w in plain_words(text) if w in places], return_counts=True)
-                own = own.astype(int)
-                row = counts * scale[own]
-                product[own] += np.outer(row, row @ random[own])
-        used = np.flatnonzero(product.any(axis=1))
-        if len(used):
-            yield pd.DataFrame({"place": used, "part": list(product[used])})
-
-    def orthonormal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((len(words), rank))
-        for batch in batches:
-            if len(batch):
-                np.add.at(total, batch["place"].to_numpy(), np.array(batch["part"].tolist()))
-        basis, sizes, _ = np.linalg.svd(total, full_matrices=False)
-        basis = basis[:, sizes > 1e-9 * max(sizes.max(initial=0), 1e-300)]
-        yield pd.DataFrame({"place": range(len(words)), "part": list(basis)})
-
-    schema = "place int, part array<double>"
-    # the words of one block of passages bound the rows that meet here
-    rows = passages.mapInPandas(project, schema).coalesce(1).mapInPandas(orthonormal, schema).collect()
-    return {words[r["place"]]: np.array(r["part"], np.float32) for r in rows}
-
-
 def passage_indexes(docs: DataFrame, benchmark: DataFrame, copied: float, reworded: float) -> list[PassageIndex]:
     """One index for each block of up to ``BLOCK`` passages; passages without words are left out."""
     passages = benchmark.where("text is not null and item_id is not null").select(F.col("item_id").cast("long"), "text").distinct()
