@@ -7,13 +7,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armature.llm import decontamination, extraction, fingerprints, language, packing, quality, sharding, simhash, substrings, warc
+from armature.llm import alignment, collocations, decontamination, extraction, fingerprints, language, packing, quality, sharding, simhash, substrings, url_filter, warc
 from armature.llm.tables import read_table
 
 
-def tokenizer_file() -> str:
-    """The word-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+#: Sites whose pages are allowed or blocked whatever their address says.
+SITE_RULES = [
+    url_filter.Rule("allow", "org"),
+    url_filter.Rule("block", "example.org", "/es/"),
+    url_filter.Rule("block", "example.org", "/en/1"),
+    url_filter.Rule("allow", "com", "/fr/"),
+    url_filter.Rule("block", "com", "/de/"),
+]
+
+
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary, the word-level one by default, in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,3 +92,20 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     return extraction.extract(read_table(spark, folder, "pages"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 firmest phrases of two or three words in each language."""
+    return collocations.collocations(read_table(spark, folder, "documents"), longest=3, at_least=10, share=50, top=2000)
+
+
+def page_address_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked, by which rule or which terms."""
+    judged = read_table(spark, folder, "pages").select("page_id", url_filter.judge(F.col("url"), SITE_RULES).alias("v"))
+    return judged.select("page_id", "v.host", "v.path", "v.rule", "v.verdict", "v.terms", "v.weight")
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a piece vocabulary cut every document, and how usual their pairings are."""
+    docs = read_table(spark, folder, "documents")
+    return alignment.align_tokenizers(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
