@@ -1,47 +1,174 @@
-"""Mine fixed phrases from a corpus by joining sorted tables of word occurrences.
+"""Mine fixed phrases from a corpus by joining sorted occurrences of words.
 
-An occurrence table has one row for each place where a frequent phrase of the
-current length stands: ``piece``, ``pos`` and the phrase's ``id``.  Each length
-comes from the one before it.
+The table of occurrences says in reading order which frequent words stand in
+each document, with a break where a piece of text or a run of such words ends.
+It is stored once.  Phrases of each length come from those one word shorter.
 
-1. Occurrences of one piece are merged in the order of their positions: each
-   meets the one that starts a word later.  The two overlap in all but their
-   outer words, so together they are a phrase that is one word longer.
-2. The longer phrases are counted, with partial counts before the shuffle.
-3. Only occurrences of frequent ones are kept for the next length, as a phrase
-   can only be frequent if both of its shorter parts are.
+1. Occurrences are merged by piece and position: each phrase meets the one that
+   starts a word later.  They share all but their outer words, so together they
+   are a phrase that is one word longer.
+2. Before that, only occurrences of frequent phrases are kept, as a phrase can
+   only be frequent if both its shorter parts are.
+3. The longer phrases are counted, with partial counts before the shuffle.
 
-The tables hold numbers, not words, and are stored at every length.
+Step 2 asks a table of ``BITS`` bits that is as large for any corpus.  An
+infrequent phrase that shares a frequent one's bit is counted for nothing; the
+result stays exact, as the counts decide.
+
+Words are numbered by hashes.  The counted words show whether two of them share
+a number; if so, all are numbered anew.
 """
 
 from __future__ import annotations
 
-import string
+from collections.abc import Iterator
+from itertools import count
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from armature.llm.tables import stored
 
-PIECE_END = r"[.,;:!?\x0A-\x0D]"
 COUNT = "decimal(18,0)"
+BITS = 1 << 26
+#: Texts are read together up to about this many bytes, and occurrences counted together up to this many.
+CHUNK = 1 << 23
+#: Lower-cases A-Z, ends a line where a piece ends and makes every tab a space.
+_PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\v\f\r\t", b"abcdefghijklmnopqrstuvwxyz\n\n\n\n\n\n\n\n\n ")
+_SPACE, _END = b" \n"
 
-
-def word_occurrences(docs: DataFrame) -> DataFrame:
-    """``lang``, ``piece``, ``pos`` and ``word`` of every word, in reading order."""
-    text = F.translate(F.coalesce(F.col("text").cast("string"), F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    pieces = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.explode(F.split(text, PIECE_END)).alias("words"))
-    numbered = pieces.select("lang", F.monotonically_increasing_id().alias("piece"), F.filter(F.split("words", r"[ \t]+"), lambda w: w != "").alias("words"))
-    return numbered.select("lang", "piece", F.posexplode("words").alias("pos", "word"))
-
-
-def extended(occurrences: DataFrame) -> DataFrame:
-    """Merge each occurrence with the one that starts at the next word of its piece."""
-    following = Window.partitionBy("piece").orderBy("pos")
-    both = occurrences.select(
-        "piece", "pos", F.col("id").alias("head"), F.lead("id").over(following).alias("tail"), F.lead("pos").over(following).alias("next")
-    )
-    return both.where("next = pos + 1").drop("next")
+
+def _chunks(lengths: np.ndarray) -> Iterator[slice]:
+    """Consecutive rows, together up to about ``CHUNK`` long."""
+    parts = np.cumsum(lengths) // CHUNK
+    starts = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(lengths)]
+    return (slice(i, k) for i, k in zip(starts, starts[1:], strict=False) if i < k)
+
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, list[bytes]]]:
+    """Texts of one language at a time."""
+    for batch in batches:
+        langs = batch.column("lang")
+        for lang in langs.unique():
+            own = batch.column("text").filter(pc.equal(langs, lang))
+            for part in _chunks(pc.binary_length(own).to_numpy()):
+                yield lang.as_py().encode(), [t.encode() for t in own[part.start : part.stop].to_pylist()]
+
+
+def words_in(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
+    """All words in reading order, with the number of the line and of the text that each stands in."""
+    joined = b"\n".join(texts)
+    raw = np.frombuffer(joined.translate(_PLAIN), np.uint8)
+    inside = (raw != _SPACE) & (raw != _END)
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    offsets = np.concatenate([[0], np.cumsum(lengths)])
+    words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(raw[inside])])
+    text_ends = np.cumsum([len(t) + 1 for t in texts])
+    return words.dictionary_encode(), np.cumsum(raw == _END, dtype=np.int32)[starts], np.searchsorted(text_ends, starts, "right")
+
+
+def word_ids(lang: bytes, words: pa.Array, seed: int) -> np.ndarray:
+    """A number other than 0 for each word of a language."""
+    return np.array([xxhash.xxh3_64_intdigest(lang + b"\n" + w, seed) or 1 for w in words.to_pylist()], np.uint64).view(np.int64)
+
+
+def word_counts(docs: DataFrame, seed: int) -> DataFrame:
+    """``lang``, ``phrase``, ``w0`` and ``f``: every word, its number and how often it occurs."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, texts in _texts(batches):
+            words = words_in(texts)[0]
+            found = words.dictionary
+            columns = [pa.array([lang.decode()] * len(found), pa.string()), found.cast(pa.large_string()).cast(pa.string())]
+            counts = np.bincount(words.indices.to_numpy(), minlength=len(found))
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(word_ids(lang, found, seed)), pa.array(counts, pa.int64())], names=["lang", "phrase", "w0", "f"])
+
+    parts = docs.mapInArrow(tally, "lang string, phrase string, w0 long, f long")
+    return parts.groupBy("lang", "phrase", "w0").agg(F.sum("f").alias("f"))
+
+
+def slots(ids: list[np.ndarray]) -> np.ndarray:
+    """The bit that stands for each phrase, given the numbers of its first words, second words and so on."""
+    mixed = np.zeros(len(ids[0]), np.uint64)
+    for own in ids:
+        mixed = (mixed ^ own.view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(29)
+    return (mixed % np.uint64(BITS)).view(np.int64)
+
+
+def bit_table(phrases: DataFrame, length: int) -> np.ndarray:
+    """The bits of ``phrases``, 64 to a row."""
+    names = [f"w{i}" for i in range(length)]
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(slots([batch.column(n).to_numpy() for n in names]))], names=["slot"])
+
+    placed = phrases.select(*names).mapInArrow(place, "slot long")
+    rows = placed.groupBy(F.expr("slot div 64").alias("row")).agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("bits")).toArrow()
+    table = np.zeros(BITS // 64, np.int64)
+    table[rows["row"].to_numpy()] = rows["bits"].to_numpy()
+    return table
+
+
+def marked(table: np.ndarray, ids: list[np.ndarray]) -> np.ndarray:
+    """Which phrases have their bit set."""
+    at = slots(ids)
+    return (table[at >> 6] >> (at & 63) & 1).astype(bool)
+
+
+def word_occurrences(docs: DataFrame, frequent: DataFrame, seed: int) -> DataFrame:
+    """``ids`` of each document: the numbers of its frequent words in reading order, and 0 for every break."""
+    table = docs.sparkSession.sparkContext.broadcast(bit_table(frequent, 1))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, texts in _texts(batches):
+            words, line, text = words_in(texts)
+            known = word_ids(lang, words.dictionary, seed)
+            ids = np.where(marked(table.value, [known]), known, 0)[words.indices.to_numpy()] if len(known) else known
+            first = np.flatnonzero(np.diff(line, prepend=-1))
+            ids, text = np.insert(ids, first, 0), np.insert(text, first, text[first])
+            ends = np.cumsum(np.bincount(text, minlength=len(texts)))
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(ids))], names=["ids"])
+
+    return docs.mapInArrow(find, "ids array<long>")
+
+
+def phrase_counts(occurrences: DataFrame, shorter: DataFrame, length: int) -> DataFrame:
+    """How often each phrase of ``length`` words occurs whose two parts are among the ``shorter`` ones."""
+    table = occurrences.sparkSession.sparkContext.broadcast(bit_table(shorter, length - 1))
+    names = [f"w{i}" for i in range(length)]
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _chunks(8 * pc.list_value_length(batch.column("ids")).to_numpy()):
+                ids = np.concatenate([batch.column("ids")[part.start : part.stop].flatten().to_numpy(), np.zeros(length, np.int64)])
+                at = np.flatnonzero(ids)
+                for step in range(1, length):
+                    at = at[ids[at + step] != 0]
+                for start in (0, 1):
+                    at = at[marked(table.value, [ids[at + start + i] for i in range(length - 1)])]
+                group = np.zeros(len(at), np.int64)
+                for step in range(length):
+                    number = np.unique(ids[at + step], return_inverse=True)[1]
+                    _, sample, group, times = np.unique(group << 32 | number, return_index=True, return_inverse=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([*(pa.array(ids[at[sample] + i]) for i in range(length)), pa.array(times)], names=[*names, "f"])
+
+    parts = occurrences.mapInArrow(tally, ", ".join(f"{n} long" for n in [*names, "f"]))
+    return parts.groupBy(*names).agg(F.sum("f").alias("f"))
+
+
+def numbered_words(docs: DataFrame) -> tuple[DataFrame, int]:
+    """The counts of all words, with the seed under which each word has a number of its own."""
+    for seed in count():
+        counts = stored(word_counts(docs, seed), "word-counts")
+        if counts.groupBy("w0").count().where("count > 1").isEmpty():
+            return counts, seed
 
 
 def frequent_phrases(docs: DataFrame, longest: int, at_least: int) -> tuple[DataFrame, DataFrame]:
@@ -49,28 +176,21 @@ def frequent_phrases(docs: DataFrame, longest: int, at_least: int) -> tuple[Data
 
     The first table has ``lang``, ``phrase``, ``words`` (how many) and ``f``.
     """
-    words = word_occurrences(docs)
-    counted = stored(words.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("f")).withColumn("id", F.monotonically_increasing_id()), "word-counts")
-    totals = counted.groupBy("lang").agg(F.sum("f").alias("n"))
-    found = counted.where(F.col("f") >= at_least).select("id", "lang", F.col("word").alias("phrase"), F.lit(1).alias("words"), "f")
-    every = found
+    docs = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    counts, seed = numbered_words(docs)
+    words = stored(counts.where(F.col("f") >= at_least), "frequent-words")
+    every = words.select("lang", "phrase", F.lit(1).alias("words"), "f")
+    found = words
     if longest > 1:
-        kept = words.join(found.select("lang", F.col("phrase").alias("word"), "id"), ["lang", "word"])
-        occurrences = stored(kept.select("piece", "pos", "id"), "word-occurrences")
+        occurrences = stored(word_occurrences(docs, words, seed), "occurrences")
     for length in range(2, longest + 1):
-        longer = extended(occurrences)
-        if length < longest:
-            longer = stored(longer, "phrase-occurrences")
-        groups = longer.groupBy("head", "tail").agg(F.count(F.lit(1)).alias("f")).where(F.col("f") >= at_least)
-        groups = stored(groups.withColumn("id", F.monotonically_increasing_id()), "phrase-counts")
-        if length < longest:
-            occurrences = stored(longer.join(groups.select("head", "tail", "id"), ["head", "tail"]).select("piece", "pos", "id"), "frequent-occurrences")
-        heads = found.select(F.col("id").alias("head"), "lang", F.col("phrase").alias("_head"))
-        tails = found.select(F.col("id").alias("tail"), F.substring_index("phrase", " ", -1).alias("_last"))
-        named = groups.join(heads, "head").join(tails, "tail")
-        found = stored(named.select("id", "lang", F.concat_ws(" ", "_head", "_last").alias("phrase"), F.lit(length).alias("words"), "f"), "phrases")
-        every = every.unionByName(found)
-    return every.drop("id"), totals
+        found = stored(phrase_counts(occurrences, found, length).where(F.col("f") >= at_least), "phrase-counts")
+        named = found
+        for i in range(length):
+            named = named.join(words.select(F.col("w0").alias(f"w{i}"), F.col("phrase").alias(f"_{i}"), *["lang"][i:]), f"w{i}")
+        phrase = F.concat_ws(" ", *[f"_{i}" for i in range(length)])
+        every = every.unionByName(named.select("lang", phrase.alias("phrase"), F.lit(length).alias("words"), "f"))
+    return every, counts.groupBy("lang").agg(F.sum("f").alias("n"))
 
 
 def lowest_cuts(phrases: DataFrame, longest: int) -> DataFrame:
