@@ -8,10 +8,10 @@ plan: no loop over cells, no collect.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from armature.operators.outcomes import outcome_rows, outcome_rows_by_end_day
@@ -122,12 +122,15 @@ def compare_pairs(
     pairs: Sequence[tuple[str, str]],
     group_col: str = "event_type",
     segment_col: str = "country",
+    *,
+    keep_one_sided: bool = False,
 ) -> DataFrame:
     """Tests the given pairs of groups within each segment and metric.
 
     One aggregate counts each group in a column of its own per (segment,
     metric, value); every row is then expanded to the pairs that have members
-    there.  Pairs of which a group is absent from a segment give no row.
+    there.  Pairs of which a group is absent from a segment give no row, unless
+    ``keep_one_sided`` asks for those with one group present.
     """
     number = {g: f"_n{i}" for i, g in enumerate(dict.fromkeys(g for pair in pairs for g in pair))}
     counts = (
@@ -146,7 +149,45 @@ def compare_pairs(
     ]))
     rows = counts.select(segment_col, "metric", "value", expanded).where(F.col("count_a") + F.col("count_b") > 0)
     tests = cell_tests(rows, [segment_col, "metric", "method_a", "method_b"])
-    return tests.where((F.col("n_a") > 0) & (F.col("n_b") > 0))
+    return tests if keep_one_sided else tests.where((F.col("n_a") > 0) & (F.col("n_b") > 0))
+
+
+def chosen_tests(
+    samples: DataFrame,
+    group_col: str,
+    chosen: Mapping[str, Sequence[tuple[str, str]]],
+    metrics: Sequence[str] = METRICS,
+) -> DataFrame:
+    """One row for every metric and chosen pair of each country, whether or not both samples have members.
+
+    ``chosen`` lists the pairs of groups to test in each country.  Where a
+    sample is empty, ``u`` is 0 and the p-value NULL.
+    """
+    wanted = [(country, m, a, b) for country, pairs in chosen.items() for a, b in pairs for m in metrics]
+    asked = samples.sparkSession.createDataFrame(wanted, "country string, metric string, group_a string, group_b string")
+    pairs = list(dict.fromkeys(pair for own in chosen.values() for pair in own))
+    tests = compare_pairs(samples, pairs, group_col, keep_one_sided=True)
+    tests = tests.withColumnsRenamed({"method_a": "group_a", "method_b": "group_b"})
+    zero = F.lit(0).cast("bigint")
+    return asked.join(tests, asked.columns, "left").select(
+        *asked.columns, F.coalesce("n_a", zero).alias("n_a"), F.coalesce("n_b", zero).alias("n_b"), F.coalesce("u", F.lit(0.0)).alias("u"), "p_value"
+    )
+
+
+def false_discoveries(tests: DataFrame, rate: float = 0.05) -> DataFrame:
+    """Adds the Benjamini-Hochberg adjusted ``q_value`` and ``discovery``, true below ``rate``.
+
+    All rows with a p-value are one family, so they are ranked together: one
+    row for each test, never for each member of a sample.  A NULL p-value is
+    no part of it and stays undecided.
+    """
+    p = F.col("p_value")
+    by_size = Window.partitionBy(p.isNull()).orderBy("p_value")
+    at_or_below = F.count("p_value").over(by_size.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    family = F.count("p_value").over(Window.partitionBy(p.isNull()))
+    least_above = F.min("_scaled").over(by_size.rangeBetween(Window.currentRow, Window.unboundedFollowing))
+    scaled = tests.withColumn("_scaled", F.when(p.isNotNull(), p * (family / at_or_below)))
+    return scaled.withColumn("q_value", least_above).drop("_scaled").withColumn("discovery", F.col("q_value") < F.lit(rate))
 
 
 def compare_methods(

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armature.operators import cohorts, compare, funnel, kpis, monitoring, outcomes, ranktest
+from armature.operators import cohorts, compare, funnel, journey, kpis, monitoring, outcomes, ranktest, resampling
 from armature.plans.workspace import run_folder, write_table
 from armature.sources import extract
 from armature.sources.tables import load_tables, read_table
@@ -170,6 +170,11 @@ def funnel_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return funnel.funnel_by_day(read_table(spark, tables_dir, "app_events"), PILOT_FUNNEL)
 
 
+def signup_journey_by_arm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the follow-up's arms gain or lose users between the signup page and a purchase."""
+    return journey.journey_steps(journey.stage_times(load_tables(spark, tables_dir), FOLLOWUP))
+
+
 def method_switchers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return funnel.method_switchers(read_table(spark, tables_dir, "app_events"), PILOT)
 
@@ -279,6 +284,12 @@ def approx_metric_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compare.approx_metric_quantiles(samples)
 
 
+def bootstrap_mean_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """95% bootstrap interval of the ON minus OFF mean of each follow-up metric per country."""
+    samples = compare.arm_samples(load_tables(spark, tables_dir), FOLLOWUP)
+    return resampling.bootstrap_mean_differences(samples, FOLLOWUP)
+
+
 def sequential_daily_pvalues(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The follow-up arm tests recomputed with data up to each day of the window."""
     return compare.sequential_arm_tests(load_tables(spark, tables_dir), FOLLOWUP)

@@ -12,16 +12,18 @@ run's tables instead of appending to them.
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armature.operators import cohorts, compare, kpis, outcomes
-from armature.plans.workspace import run_folder, write_table
+from armature.plans.workspace import run_folder, stored, write_table
 from armature.sources import extract
 from armature.sources.tables import Tables, load_tables
-from armature.spec import FOLLOWUP, ExperimentSpec
+from armature.spec import FOLLOWUP, SIGNUP_CLICKS, ExperimentSpec
 
 CLICK_COLUMNS = ["event_id", "uid", "country", "ts_ms", "ab_group", "event_type", "part_year"]
 RESULT_COLUMNS = [
@@ -30,8 +32,8 @@ RESULT_COLUMNS = [
 ]
 
 
-def verdicts(arm_rows: DataFrame, method_rows: DataFrame, spec: ExperimentSpec, alpha: float = 0.05) -> DataFrame:
-    """Arm and method test verdicts from an arm and a method outcome table."""
+def all_tests(arm_rows: DataFrame, method_rows: DataFrame, spec: ExperimentSpec) -> DataFrame:
+    """Arm and method tests from an arm and a method outcome table."""
     arm_tests = compare.compare_arms(compare.metric_samples(arm_rows, "arm"), spec).select(
         F.lit("arm").alias("comparison"),
         "country",
@@ -48,7 +50,12 @@ def verdicts(arm_rows: DataFrame, method_rows: DataFrame, spec: ExperimentSpec,
         F.col("method_b").alias("group_b"),
         "n_a", "n_b", "u", "p_value",
     )
-    return compare.hypothesis_verdicts(arm_tests.unionByName(method_tests), alpha).select(*RESULT_COLUMNS)
+    return arm_tests.unionByName(method_tests)
+
+
+def verdicts(arm_rows: DataFrame, method_rows: DataFrame, spec: ExperimentSpec, alpha: float = 0.05) -> DataFrame:
+    """Arm and method test verdicts from an arm and a method outcome table."""
+    return compare.hypothesis_verdicts(all_tests(arm_rows, method_rows, spec), alpha).select(*RESULT_COLUMNS)
 
 
 def run_report(
@@ -91,3 +98,45 @@ def tests_from_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return verdicts(
         extract.read_extract(spark, arm_path), extract.read_extract(spark, method_path, "event_type"), FOLLOWUP
     )
+
+
+def segment_discoveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All follow-up tests of every country judged together, so that chance findings stay rare among the discoveries."""
+    tables = load_tables(spark, tables_dir)
+    facts = stored(outcomes.user_facts(tables, FOLLOWUP), "user_facts")
+    arm_rows = outcomes.outcome_rows(tables, FOLLOWUP, zero_spend=True, segments=None, facts=facts)
+    method_rows = outcomes.outcome_rows(tables, FOLLOWUP, group_col="event_type", treated_only=True, zero_spend=True, segments=None, facts=facts)
+    tests = stored(all_tests(arm_rows, method_rows, FOLLOWUP), "segment_tests")
+    return compare.false_discoveries(tests.drop("u"))
+
+
+#: Signup methods compared in each country; hardly anyone outside Korea uses Kakao.
+METHOD_PAIRS = {
+    "KR": list(combinations(sorted(SIGNUP_CLICKS), 2)),
+    "DE": list(combinations(sorted(m for m in SIGNUP_CLICKS if "KAKAO" not in m), 2)),
+}
+
+
+def extract_tests(
+    spark: SparkSession, tables: Tables, spec: ExperimentSpec, folder: str, method_pairs: Mapping[str, Sequence[tuple[str, str]]] = METHOD_PAIRS
+) -> DataFrame:
+    """Export both outcome tables as CSV under ``folder`` and run every arm and chosen method test on what is read back.
+
+    The list of tests is fixed: one whose samples are empty keeps its row.
+    """
+    arm_path, method_path = os.path.join(folder, "arm"), os.path.join(folder, "method")
+    facts = stored(outcomes.user_facts(tables, spec), "user_facts")
+    extract.write_extract(outcomes.outcomes_by_arm(tables, spec, facts=facts), arm_path)
+    extract.write_extract(outcomes.outcomes_by_method(tables, spec, facts=facts), method_path, "event_type")
+    arms = {country: [(spec.treated_arm, spec.control_arm)] for country in method_pairs}
+    parts = [("arm", arm_path, "arm", arms), ("method", method_path, "event_type", method_pairs)]
+    tests = [
+        compare.chosen_tests(compare.metric_samples(extract.read_extract(spark, path, group), group), group, chosen).select(F.lit(name).alias("comparison"), "*")
+        for name, path, group, chosen in parts
+    ]
+    return tests[0].unionByName(tests[1])
+
+
+def significance_from_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The follow-up's arm and method tests from CSV extracts, as an analyst without access to the tables works."""
+    return extract_tests(spark, load_tables(spark, tables_dir), FOLLOWUP, run_folder(spark, "significance_from_extracts"))

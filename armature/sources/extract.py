@@ -20,7 +20,9 @@ FILLED_METRICS = ("rev", "num_installs", "spend", "is_d1_ret", "is_d7_ret")
 def write_extract(outcomes: DataFrame, path: str, group_col: str = "arm") -> None:
     """Write outcome rows as headered CSV, renaming ``arm`` to ``feature_on_off``."""
     out = outcomes.withColumnRenamed(group_col, EXTRACT_ARM_COLUMN) if group_col == "arm" else outcomes
-    out.write.mode("overwrite").option("header", True).csv(path)
+    # outer spaces belong to a value: " KR" and "KR" are two segments
+    spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    out.write.mode("overwrite").options(header=True, **spaces).csv(path)
 
 
 def read_extract(spark: SparkSession, path: str, group_col: str = "arm", fill_zero: bool = True) -> DataFrame:

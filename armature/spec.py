@@ -22,6 +22,8 @@ SIGNUP_CLICKS: tuple[str, ...] = (
     "SIGNUP_SCREEN_KAKAO_CLICK",
 )
 REGISTRATION = "REGISTRATION_COMPLETE"
+# The page that offers the signup buttons.
+SIGNUP_VIEW = "SIGNUP_SCREEN_VIEW"
 
 # The five per-user outcome metrics that the significance tests compare.
 METRICS: tuple[str, ...] = ("rev", "num_installs", "spend", "is_d1_ret", "is_d7_ret")
