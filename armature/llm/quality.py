@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from armature.llm.tables import stored
+from armature.llm.tables import drawn, stored
 
 _WORD = re.compile(r"[^\W\d_]+")
 TARGETS = ("poor", "toxic")
@@ -82,8 +82,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000) -> Evidence
     Rows without a text or a label are left out.  Without any, all odds are even.
     """
     marks = labels.select("doc_id", (1 - F.col("quality")).alias("poor"), "toxic").dropna()
-    share = min(1.0, sample_rows / max(marks.count(), 1))
-    chosen = marks.where(F.pmod(F.xxhash64("doc_id", F.lit("quality")), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = marks.where(drawn(sample_rows, marks.count(), "doc_id", F.lit("quality")))
     # the chosen labels are bounded by sample_rows
     sample = stored(docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id"), "labelled-sample")
     lexicon = toxic_words(sample)

@@ -175,22 +175,23 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """Every row of ``docs`` with ``row_key`` and ``spans``, the byte ranges to remove.
+    """Every row of ``docs`` as a struct ``row``, with ``spans``, the byte ranges to remove.
 
     A byte is removed if a string of ``WINDOW`` bytes that covers it also
     starts anywhere else, in the same text or another one, judged on the input.
     Null texts count as empty; texts shorter than ``WINDOW`` bytes keep all.
-    Copies of a row are repeats of each other.  Other columns stay as they are.
+    Copies of a row are repeats of each other.  Other columns stay as they are,
+    whatever their names.
     """
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    found = repeated_windows(keyed.select("row_key", "text"))
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
+    found = repeated_windows(keyed.select("row_key", "row.text"))
 
     def merge(spans: pd.Series) -> pd.Series:
         return spans.map(lambda s: [{"start": a, "end": b} for a, b in merged_spans(s)])
 
     join_up = F.pandas_udf(merge, "array<struct<start:int,end:int>>")
     spans = found.groupBy("row_key").agg(F.collect_list(F.struct("first", "last")).alias("windows")).select("row_key", join_up("windows").alias("spans"))
-    return keyed.join(stored(spans, "repeated-spans"), "row_key", "left")
+    return keyed.join(stored(spans, "repeated-spans"), "row_key", "left").drop("row_key")
 
 
 def without_spans(raw: bytes, spans: list | None) -> bytes:
@@ -217,7 +218,7 @@ def removal_digests(spans: DataFrame) -> DataFrame:
                 "kept_sha256": [hashlib.sha256(k).hexdigest() for k in kept],
             })
 
-    return spans.select("doc_id", "text", "spans").mapInPandas(digest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    return spans.select("row.doc_id", "row.text", "spans").mapInPandas(digest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -230,4 +231,4 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([t if t is None or s is None else without_spans(t.encode("utf-8", "replace"), s).decode("utf-8", "ignore") for t, s in zip(texts, spans, strict=True)], dtype=object)
 
-    return repeated_spans(docs).withColumn("text", cut("text", "spans")).select(*docs.columns)
+    return repeated_spans(docs).select(*[cut("row.text", "spans").alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])

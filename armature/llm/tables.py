@@ -10,6 +10,9 @@ from armature.plans.workspace import run_folder, write_table
 #: Spark's setting to delete a query's shuffle files when it ends, not when the driver next collects garbage.
 DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+#: Spark's setting for the bytes of rows that go to a Python worker at once, its default and the limit set here.
+BATCH_LIMIT, USUAL_LIMIT, LOW_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch", "67108864b", "4m"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``; any path that Spark can open works."""
@@ -31,6 +34,26 @@ def stored(df: DataFrame, name: str) -> DataFrame:
         conf.set(DROP_SHUFFLES, before)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Send texts to Python workers a few megabytes at a time.
+
+    Texts differ in length by orders of magnitude, so a number of rows doesn't
+    bound a worker's memory.  A limit chosen for the session stays.
+    """
+    if spark.conf.get(BATCH_LIMIT) == USUAL_LIMIT:
+        spark.conf.set(BATCH_LIMIT, LOW_LIMIT)
+
+
+def hash_limit(wanted: int, total: int) -> int:
+    """The 64-bit hash up to which about ``wanted`` of ``total`` hashes lie; the whole hash counts, however small the share."""
+    return min(2**64, 2**64 * wanted // max(total, 1)) - 2**63 - 1
+
+
+def drawn(wanted: int, total: int, *columns: str | Column) -> Column:
+    """True for about ``wanted`` of ``total`` rows, chosen by a hash of ``columns``."""
+    return F.xxhash64(*columns) <= hash_limit(wanted, total)
+
+
 def numbered(df: DataFrame, group: str, order: list[Column], out: str) -> DataFrame:
     """Add ``out``: 0, 1, 2, ... without gaps within each value of ``group``.
 

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from armature.llm.tables import stored
+from armature.llm.tables import drawn, stored
 from armature.plans.workspace import run_folder
 
 END = "\r\n\r\n"
@@ -166,8 +166,7 @@ def merged_index(spark, path: str) -> DataFrame:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     entries = runs.select(F.explode("entries").alias("e")).select("e.url_key", "e.captured_at", F.coalesce("e.page_id", F.lit(-1)).alias("page_id"))
     total = runs.agg(F.sum(F.size("entries"))).first()[0] or 0
-    drawn = F.pmod(F.xxhash64("url_key", "captured_at", "page_id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, 50 * parts / max(total, 1)))
-    sample = sorted(tuple(r) for r in entries.where(drawn).collect())
+    sample = sorted(tuple(r) for r in entries.where(drawn(50 * parts, total, "url_key", "captured_at", "page_id")).collect())
     cuts = sample[len(sample) // parts :: max(len(sample) // parts, 1)] if sample else []
 
     def slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

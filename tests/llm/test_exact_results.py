@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from armature.llm import fingerprints, packing, sharding, simhash, substrings, warc
 from armature.llm.components import connected_components
+from armature.llm.tables import drawn, hash_limit
 from tests.llm.rows import documents, odd_documents, prose
 
 
@@ -66,6 +67,23 @@ def test_removing_repeats_keeps_all_columns_and_rows(docs):
     assert cut.count() == docs.count()
 
 
+def test_removing_repeats_keeps_values_of_columns_with_its_own_names(spark):
+    rows = [(i, t, f"key {i}", [i], i, "w") for i, t in enumerate([prose(1, 200), prose(1, 200), "short", None])]
+    table = spark.createDataFrame(rows, "doc_id long, text string, row_key string, spans array<int>, row int, core string")
+    found = {r["doc_id"]: tuple(r) for r in substrings.remove_repeats(table).collect()}
+    assert {i: r[2:] for i, r in found.items()} == {r[0]: r[2:] for r in rows}
+    assert found[0][1] == found[1][1] == "" and found[2][1] == "short" and found[3][1] is None
+
+
+@pytest.mark.parametrize("total", [0, 50, 10**5, 10**11, 10**18])
+def test_samples_are_drawn_at_any_size(spark, total):
+    """Hashes spread evenly over 64 bits, so the share of them up to the limit is that of the rows drawn."""
+    limit = hash_limit(1000, total)
+    assert -(2**63) <= limit < 2**63
+    assert (limit + 2**63 + 1) / 2**64 * total == pytest.approx(min(total, 1000), rel=1e-3)
+    assert spark.range(20).where(drawn(1000, total, "id")).count() == (20 if total <= 1000 else 0)
+
+
 def brute_fingerprint(text: str | None) -> int:
     lowered = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
     words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
