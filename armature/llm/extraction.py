@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|select|button|iframe|svg|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!--(?:-?>|.*?(?:-->|\Z))"
+    r"|<(script|style|noscript|template|textarea|iframe|svg|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[!?/a-z][^>]*(?:>|\Z)",
     re.I | re.S,
@@ -28,15 +28,22 @@ _TOKEN = re.compile(
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var wbr img".split())
 _VOID = frozenset("br hr img input link meta wbr area base col embed source track".split())
 _ARTICLE = frozenset(["article", "main"])
-_ASIDE = frozenset("nav footer aside form header menu dialog".split())
+_ASIDE = frozenset("nav footer aside header menu dialog".split())
+#: Elements that hold controls, or, where a page puts everything into one or never closes it, the article.
+_CONTROLS = frozenset("form button select".split())
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
-#: Words in a class, id or role that name a place beside the article.
+#: Words in a class, id or role that name reader comments.
+_COMMENTS = re.compile(r"comments?(?:list|box|area|form|section|thread|wrap)?|repl(?:y|ies)(?:box|list|form|area)?|feedback|disqus|discussion")
+#: Words that name another place beside the article, and at times a part of it.
 _ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent notice alert newsletter subscribe signup "
-    "sidebar menu nav navbar navigation breadcrumb breadcrumbs footer comment comments replies disqus share sharing social related "
+    "sidebar menu nav navbar navigation breadcrumb breadcrumbs footer share sharing social related "
     "recommended popup modal overlay search login contentinfo complementary masthead".split()
 )
 
+#: Places beside the article that are told apart within each other.
+DEEPEST = 30
+
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "in_article", "beside")
 #: Of equally good questions the tree asks the first: about the block's place, then about itself, then about its neighbours.
 PREFERRED = (7, 6, 1, 0, 3, 5, 2, 4)
@@ -106,27 +113,35 @@ def article_tree() -> Node:
     return grow_tree(table[:, :-1], table[:, -1])
 
 
-def _beside(tag: str, attributes: str, in_article: bool) -> bool:
+def _mark(tag: str, attributes: str, in_article: bool) -> str:
+    """``sure`` or ``likely`` if an element stands beside the article, else empty."""
     if tag in _ASIDE and not (tag == "header" and in_article):
-        return True
-    names = " ".join(m.strip("\"'") for m in _NAMED.findall(attributes)).lower()
-    return bool(names) and tag not in ("body", "html", "article", "main") and not _ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+        return "sure"
+    if tag in ("body", "html", "article", "main"):
+        return ""
+    names = re.split(r"[^a-z]+", " ".join(m.strip("\"'") for m in _NAMED.findall(attributes)).lower())
+    if any(map(_COMMENTS.fullmatch, names)):
+        return "sure"
+    return "likely" if tag in _CONTROLS or not _ASIDE_NAMES.isdisjoint(names) else ""
 
 
 @dataclass(frozen=True)
 class Place:
-    """Where a block stands: its innermost article element (0: none), and how many menus, sidebars and the like are around the block and around that element."""
+    """Where a block stands: its innermost article element (0: none), and the menus, sidebars and the like around the block and around that element.
+
+    Each of those has a number, which is negative if only a name or a control speaks for it.
+    """
 
     article: int = 0
-    marks: int = 0
-    outer_marks: int = 0
+    marks: tuple[int, ...] = ()
+    outer_marks: tuple[int, ...] = ()
 
 
 def text_blocks(page: str) -> list[tuple[str, int, int, Place]]:
     """Text, words, linked words and place of each text block, in page order."""
     blocks, parts, linked = [], [], [0]
     open_tags: list[tuple[str, Place]] = []
-    links = at = articles = 0
+    links = at = articles = marks = 0
 
     def close() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -163,14 +178,32 @@ def text_blocks(page: str) -> list[tuple[str, int, int, Place]]:
             if tag in _ARTICLE:
                 articles += 1
                 place = Place(articles, place.marks, place.marks)
-            elif _beside(tag, attributes, place.article > 0):
-                place = Place(place.article, place.marks + 1, place.outer_marks)
+            elif len(place.marks) < DEEPEST and (mark := _mark(tag, attributes, place.article > 0)):
+                marks += 1
+                place = Place(place.article, (*place.marks, marks if mark == "sure" else -marks), place.outer_marks)
             open_tags.append((tag, place))
     add(page[at:])
     close()
     return blocks
 
 
+def _mistaken_marks(blocks: list[tuple[str, int, int, Place]]) -> set[int]:
+    """Likely marks that hold nearly all text of the page, which so must be its article."""
+    mistaken: set[int] = set()
+    while True:
+        free, held = 0, {}
+        for _, words, linked, place in blocks:
+            marks = [m for m in place.marks if m not in mistaken]
+            if not marks:
+                free += words - linked
+            elif max(marks) < 0:
+                held[marks[0]] = held.get(marks[0], 0) + words - linked
+        widest = max(held, key=held.get, default=0)
+        if not widest or held[widest] <= 4 * free:
+            return mistaken
+        mistaken.add(widest)
+
+
 def _in_article_and_beside(blocks: list[tuple[str, int, int, Place]]) -> list[tuple[bool, bool]]:
     """Whether each block is in the page's article, and whether it is beside it.
 
@@ -179,17 +212,19 @@ def _in_article_and_beside(blocks: list[tuple[str, int, int, Place]]) -> list[tu
     in the fewest such places, among those of some length, and only if one of
     them has as many unlinked words as the text outside article elements.
     """
+    mistaken = _mistaken_marks(blocks)
+    places = [(p.article, *(sum(m not in mistaken for m in own) for own in (p.marks, p.outer_marks))) for *_, p in blocks]
+    free_words = [words - linked for _, words, linked, _ in blocks]
     sizes: dict[tuple[int, int], int] = {}
-    for _, words, linked, place in blocks:
-        if place.article and place.marks == place.outer_marks:
-            key = (place.article, place.outer_marks)
-            sizes[key] = sizes.get(key, 0) + words - linked
+    for size, (article, inner, outer) in zip(free_words, places, strict=True):
+        if article and inner == outer:
+            sizes[article, outer] = sizes.get((article, outer), 0) + size
     longest = max(sizes.values(), default=0)
     marks = min((m for (_, m), size in sizes.items() if 5 * size >= longest), default=0)
-    outside = sum(words - linked for _, words, linked, place in blocks if not place.article and place.marks <= marks)
+    outside = sum(size for size, (article, inner, _) in zip(free_words, places, strict=True) if not article and inner <= marks)
     if not sizes or max(size for (_, m), size in sizes.items() if m <= marks) < outside:
-        return [(False, place.marks > 0) for *_, place in blocks]
-    return [(place.article > 0, not place.article or place.marks > place.outer_marks or place.outer_marks > marks) for *_, place in blocks]
+        return [(False, inner > 0) for _, inner, _ in places]
+    return [(article > 0, not article or inner > outer or outer > marks) for article, inner, outer in places]
 
 
 def main_text(page: str | None) -> str:
