@@ -141,15 +141,12 @@ def _open_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"row_key": keys, "first": first, "core": core, "whole": window_hashes(cores, places).view(np.int64)})
 
 
-def merged_spans(spans: list) -> list[tuple[int, int]]:
-    """Maximal runs of bytes covered by the windows ``first`` to ``last`` of each span."""
-    out: list[list[int]] = []
-    for first, last in sorted((s["first"], s["last"]) for s in spans):
-        if out and first <= out[-1][1]:
-            out[-1][1] = max(out[-1][1], last + WINDOW)
-        else:
-            out.append([first, last + WINDOW])
-    return [(a, b) for a, b in out]
+def merged_spans(windows: np.ndarray) -> list[dict[str, int]]:
+    """Maximal runs of bytes covered by windows, given as ``first << 32 | last`` for each row of them."""
+    windows = np.sort(windows)
+    starts, ends = windows >> 32, np.maximum.accumulate((windows & 0xFFFFFFFF) + WINDOW)
+    breaks = np.flatnonzero(starts[1:] > ends[:-1]) + 1
+    return [{"start": a, "end": b} for a, b in zip(starts[[0, *breaks]].tolist(), ends[[*(breaks - 1), -1]].tolist(), strict=True)]
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
@@ -186,11 +183,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
     found = repeated_windows(keyed.select("row_key", "row.text"))
 
-    def merge(spans: pd.Series) -> pd.Series:
-        return spans.map(lambda s: [{"start": a, "end": b} for a, b in merged_spans(s)])
-
-    join_up = F.pandas_udf(merge, "array<struct<start:int,end:int>>")
-    spans = found.groupBy("row_key").agg(F.collect_list(F.struct("first", "last")).alias("windows")).select("row_key", join_up("windows").alias("spans"))
+    join_up = F.pandas_udf(lambda windows: windows.map(merged_spans), "array<struct<start:int,end:int>>")
+    # plain numbers reach Python as arrays, structs as an object for each field
+    windows = F.collect_list(F.shiftleft(F.col("first").cast("long"), 32).bitwiseOR(F.col("last").cast("long")))
+    spans = found.groupBy("row_key").agg(windows.alias("windows")).select("row_key", join_up("windows").alias("spans"))
     return keyed.join(stored(spans, "repeated-spans"), "row_key", "left").drop("row_key")
 
 
