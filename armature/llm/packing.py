@@ -56,6 +56,10 @@ class WordEncoder:
         plain["pre_tokenizer"] = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
         self.unit = Tokenizer.from_str(json.dumps(plain))
         self.special = re.compile("|".join(re.escape(x["content"]) for x in plain["added_tokens"]) or r"(?!)")
+        self.forget()
+
+    def forget(self) -> None:
+        """Start without remembered words."""
         self.ids: dict[str, bytes] = {"": b""}
 
     @staticmethod
@@ -73,9 +77,9 @@ class WordEncoder:
         self.ids.update([(w, b"".join(map(self.ids.__getitem__, own))) for w, own in units.items()])
         self.ids.update(self._encoded(self.whole, list(rest.difference(units))))
 
-    def encode(self, text: str) -> bytes:
-        if len(self.ids) > REMEMBERED:
-            self.ids = {"": b""}
+    def encode(self, text: str, remembered: int = REMEMBERED) -> bytes:
+        if len(self.ids) > remembered:
+            self.forget()
         words = text.replace("\n", " ").split(" ")
         if new := set(words).difference(self.ids):
             self._learn(new)
@@ -92,7 +96,7 @@ def word_encoder(definition: str) -> WordEncoder:
     return WordEncoder(definition)
 
 
-def tokenised_pieces(docs: DataFrame, tokenizer_file: str, capacity: int) -> DataFrame:
+def tokenised_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, remembered: int = REMEMBERED) -> DataFrame:
     """One row per piece: each document's ids and the end id, cut every ``capacity`` ids.
 
     A null text counts as empty and gives one piece that holds the end id.
@@ -107,10 +111,11 @@ def tokenised_pieces(docs: DataFrame, tokenizer_file: str, capacity: int) -> Dat
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].astype("Int64").tolist(), batch["text"], strict=True):
-                ids = encoder.encode(text or "") + end
+                ids = encoder.encode(text or "", remembered) + end
                 n = len(ids) // 4
                 rows += [(None if doc_id is pd.NA else doc_id, at, min(capacity, n - at), zlib.crc32(ids[4 * at : 4 * (at + capacity)]), n) for at in range(0, n, capacity)]
             yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"]).astype({"doc_id": "Int64"})
+        encoder.forget()  # idle workers would keep the words while others need the memory
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(cut, PIECES)
 
@@ -201,15 +206,16 @@ def _plan(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.DataFra
     yield pd.DataFrame(entries, columns=[c.split()[0] for c in PLAN.split(", ")])
 
 
-def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 2048) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, remembered: int = REMEMBERED) -> DataFrame:
     """Every piece of every document with its ``sequence_id`` and ``offset`` there.
 
     Reads ``doc_id`` and ``text``; other columns are ignored.  Rows with a
     null or repeated id are packed like any other.  An empty table packs to
-    an empty table.
+    an empty table.  ``remembered`` bounds the words each worker keeps: fewer
+    save memory and cost time.
     """
     classes = capacity // STEP
-    pieces = stored(tokenised_pieces(docs, tokenizer_file, capacity), "token-pieces")
+    pieces = stored(tokenised_pieces(docs, tokenizer_file, capacity, remembered), "token-pieces")
     sized = pieces.withColumn("size_class", F.ceil(F.col("length") / STEP).cast("int"))
     plan = stored(sized.groupBy("size_class").count().coalesce(1).mapInPandas(lambda rows: _plan(rows, classes), PLAN), "packing-plan")
     ranked = numbered(sized, "size_class", [F.col("doc_id"), F.col("start"), F.col("ids_crc32"), F.col("doc_tokens")], "rank")
