@@ -15,8 +15,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armature.operators import cohorts, compare, funnel, journey, kpis, monitoring, outcomes, ranktest, resampling
-from armature.plans.workspace import run_folder, write_table
+from armature.operators import attribution, cohorts, compare, daily_users, effects, funnel, journey, kpis, monitoring, outcomes, placebo, ranktest, resampling, value_curve
+from armature.plans.workspace import run_folder, stored, write_table
 from armature.sources import extract
 from armature.sources.tables import load_tables, read_table
 from armature.spec import FOLLOWUP, PILOT, PILOT_FUNNEL, ExperimentSpec
@@ -124,6 +124,11 @@ def daily_kpis_by_arm(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.daily_kpis_by_arm(t, FOLLOWUP)
 
 
+def value_curve_by_arm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, installs and spend per follow-up user over the 30 days after the first click."""
+    return value_curve.value_curve_by_arm(load_tables(spark, tables_dir), FOLLOWUP)
+
+
 def cohort_maturity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.cohort_maturity(read_table(spark, tables_dir, "app_events"), FOLLOWUP)
 
@@ -175,6 +180,11 @@ def signup_journey_by_arm(spark: SparkSession, tables_dir: str) -> DataFrame:
     return journey.journey_steps(journey.stage_times(load_tables(spark, tables_dir), FOLLOWUP))
 
 
+def method_removal_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pilot registrations shared among all signup methods that users clicked on the way."""
+    return attribution.method_removal_credit(read_table(spark, tables_dir, "app_events"), PILOT_FUNNEL)
+
+
 def method_switchers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return funnel.method_switchers(read_table(spark, tables_dir, "app_events"), PILOT)
 
@@ -290,6 +300,23 @@ def bootstrap_mean_differences(spark: SparkSession, tables_dir: str) -> DataFram
     return resampling.bootstrap_mean_differences(samples, FOLLOWUP)
 
 
+def arm_effect_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median ON minus OFF difference of each follow-up metric, and how often ON users have the greater value."""
+    return effects.arm_effect_sizes(compare.arm_samples(load_tables(spark, tables_dir), FOLLOWUP), FOLLOWUP)
+
+
+def adjusted_mean_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ON minus OFF means of the follow-up metrics, adjusted by the users' active days before the test."""
+    t = load_tables(spark, tables_dir)
+    earlier = effects.active_days_before(t.user_activity, FOLLOWUP)
+    return effects.adjusted_mean_differences(compare.arm_samples(t, FOLLOWUP), earlier, FOLLOWUP)
+
+
+def placebo_arm_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pilot's tests among untreated buckets, where every significant result is a false alarm."""
+    return placebo.placebo_arm_tests(load_tables(spark, tables_dir), PILOT)
+
+
 def sequential_daily_pvalues(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The follow-up arm tests recomputed with data up to each day of the window."""
     return compare.sequential_arm_tests(load_tables(spark, tables_dir), FOLLOWUP)
@@ -325,6 +352,12 @@ def approx_distinct_users_by_arm(spark: SparkSession, tables_dir: str) -> DataFr
     return monitoring.approx_distinct_users_by_arm(read_table(spark, tables_dir, "app_events"), FOLLOWUP)
 
 
+def distinct_users_by_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicking users of every range of follow-up days, answered from stored daily summaries."""
+    sketches = stored(daily_users.daily_user_sketches(read_table(spark, tables_dir, "app_events"), FOLLOWUP), "daily-users")
+    return daily_users.distinct_users(sketches, daily_users.every_range(FOLLOWUP))
+
+
 # -- extracts --------------------------------------------------------------------
 def outcome_extract_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Follow-up arm outcomes exported as a headered CSV and read back with declared types."""
