@@ -31,7 +31,7 @@ def upsert_user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge activity into a table with one row per user and day."""
     target = run_folder(spark, "user_activity")
     merge_into(spark, read_table(spark, tables_dir, "user_activity"), target, ["uid", "activity_date"])
-    return read_keyed(spark, target, USER_ACTIVITY)
+    return read_keyed(spark, target, USER_ACTIVITY, ["uid", "activity_date"])
 
 
 INSTALL_ORDER = ["createdat", "state", "rev"]
@@ -41,7 +41,7 @@ def current_install_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest record of every install: greatest createdat, then state, then rev (NULL lowest)."""
     target = run_folder(spark, "install_state")
     merge_into(spark, read_table(spark, tables_dir, "installs"), target, ["install_id"], INSTALL_ORDER)
-    return read_keyed(spark, target, INSTALLS)
+    return read_keyed(spark, target, INSTALLS, ["install_id"], INSTALL_ORDER)
 
 
 PURCHASE_ORDER = ["purchased_at", "amount", "pid"]
@@ -51,7 +51,7 @@ def merge_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchases stored once per store order id; a reloaded order keeps its latest record."""
     target = run_folder(spark, "purchases")
     merge_into(spark, read_table(spark, tables_dir, "purchases"), target, ["purchase_id"], PURCHASE_ORDER)
-    return read_keyed(spark, target, PURCHASES)
+    return read_keyed(spark, target, PURCHASES, ["purchase_id"], PURCHASE_ORDER)
 
 
 # -- partitioned exposure table ---------------------------------------------------
@@ -124,7 +124,9 @@ def _arrivals(tables: Tables, spec: ExperimentSpec) -> Tables:
     pur = tables.purchases.where(
         (F.col("purchased_at") >= F.lit(start)) & (F.col("purchased_at") < F.lit(stop))
     ).join(clickers, "uid", "left_semi").withColumn("arrival", utc_day_of_ts("purchased_at"))
-    act = tables.user_activity.join(clickers, "uid", "left_semi").withColumn("arrival", F.col("activity_date"))
+    # a click cannot be followed by activity of an earlier day
+    act = tables.user_activity.where(F.col("activity_date") > F.lit(spec.start)).join(clickers, "uid", "left_semi")
+    act = act.withColumn("arrival", F.col("activity_date"))
     return Tables(ev, inst, pur, act)
 
 
@@ -213,7 +215,7 @@ def incremental_outcomes(
 def read_outcomes(spark: SparkSession, target: str) -> DataFrame:
     """The outcome table at ``target`` without its row versions."""
     schema = T.StructType(outcome_schema("arm").fields + [T.StructField("_version", T.LongType())])
-    return read_keyed(spark, target, schema).drop("_version")
+    return read_keyed(spark, target, schema, OUTCOME_KEYS, ["_version"]).drop("_version")
 
 
 def incremental_outcomes_by_arm(spark: SparkSession, tables_dir: str) -> DataFrame:

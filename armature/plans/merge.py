@@ -1,16 +1,19 @@
 """Keyed upserts into Parquet tables without a table format.
 
-A keyed table is a Parquet folder partitioned by ``_bucket``, a hash of the
-key.  Merging a batch reads only the buckets the batch touches (partition
-pruning), reduces existing and new rows to one winner per key, writes the
-result to a staging folder and swaps the touched buckets in with a dynamic
-partition overwrite.  The winner is the greatest row under a fixed column
-order, so merging is idempotent and independent of batch order: re-merging a
-batch, or merging batches in another order, gives the same table.
-
-A swap replaces bucket folders one by one, so a crash can leave some missing.
-The staging folder still holds every new bucket then; the next merge or read
-finishes the swap from it.  A table has one writer at a time.
+The winner among the rows of a key is the greatest under a fixed column order, so
+a table does not depend on when rows are compared.  A merge therefore only
+appends its batch, reduced to one row per key, as a change folder beside the
+table; readers reduce table and changes together.  Its cost is that of the
+batch, however large the table.  Once the changes have grown to a share of the
+table they are folded into it, so each row is rewritten a few times at most.
+Merging a batch again, or batches in another order, gives the same table.
+
+The table itself is partitioned by ``_bucket``, a hash of the key.  Folding
+writes new buckets to a staging folder and swaps them in with a dynamic
+partition overwrite.  A swap replaces bucket folders one by one, so a crash can
+leave some missing.  The staging folder still holds every new bucket then; the
+next merge or read finishes the swap from it.  Folded change folders are marked
+and stay as a log of the batches.  A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -24,6 +27,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BUCKET = "_bucket"
+#: Changes are folded into a table once they have this share of its bytes.
+FOLD_SHARE = 0.25
+#: More change folders than this are folded into one.
+MOST_CHANGES = 16
 
 
 def _with_bucket(schema: T.StructType) -> T.StructType:
@@ -57,6 +64,11 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def _stored_bytes(spark: SparkSession, path: str) -> int:
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(p).getLength()
+
+
 def touch_marker(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (progress bookkeeping, no Spark job)."""
     jvm = spark._jvm
@@ -106,10 +118,33 @@ def finish_swaps(spark: SparkSession, target: str) -> None:
             _swap_in(spark, stage, target, spark.read.parquet(stage).schema)
 
 
-def read_keyed(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Rows of a keyed table, without the bucket column."""
+def changes_folder(target: str) -> str:
+    return target.rstrip("/") + "_changes"
+
+
+def _changes(spark: SparkSession, target: str) -> list[str]:
+    """Complete change folders that are not yet part of the table itself."""
+    folder = changes_folder(target)
+    names = set(list_markers(spark, folder))
+    waiting = sorted(n for n in names if not n.endswith(".folded") and f"{n}.folded" not in names)
+    paths = [os.path.join(folder, n) for n in waiting]
+    return [p for p in paths if _path_exists(spark, os.path.join(p, "_SUCCESS"))]
+
+
+def read_keyed(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str] | None = None, order: Sequence[str] = ()) -> DataFrame:
+    """The current row of every key, by the ``keys`` and ``order`` the table is merged with.
+
+    Without ``keys`` every column is part of the key.  A table that does not
+    exist yet is empty.
+    """
     finish_swaps(spark, path)
-    return spark.read.schema(_with_bucket(schema)).parquet(path).drop(BUCKET)
+    if not _path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(_with_bucket(schema)).parquet(path).drop(BUCKET)
+    changes = _changes(spark, path)
+    if not changes:
+        return rows
+    return one_row_per_key(rows.unionByName(spark.read.schema(schema).parquet(*changes)), keys or rows.columns, order)
 
 
 def merge_into(
@@ -121,36 +156,32 @@ def merge_into(
     *,
     buckets: int = 64,
 ) -> None:
-    """Upsert ``updates`` into the keyed table at ``target``.
-
-    The list of touched buckets is collected to the driver; it holds at most
-    ``buckets`` small integers and drives partition pruning of the read.
-    """
+    """Upsert ``updates`` into the keyed table at ``target``; later batches leave its stored files as they are."""
     finish_swaps(spark, target)
-    cols = updates.columns
-    upd = updates.withColumn(BUCKET, bucket_of(keys, buckets)).persist()
-    try:
-        _merge_persisted(spark, upd, cols, target, keys, order, buckets)
-    finally:
-        upd.unpersist()
+    winners = one_row_per_key(updates, keys, order)
+    if not _path_exists(spark, target):
+        _replace(spark, winners, target, keys, buckets)
+        return
+    winners.write.parquet(os.path.join(changes_folder(target), uuid.uuid4().hex))
+    changes = _changes(spark, target)
+    if sum(_stored_bytes(spark, p) for p in changes) >= FOLD_SHARE * _stored_bytes(spark, target):
+        _replace(spark, read_keyed(spark, target, updates.schema, keys, order), target, keys, buckets)
+    elif len(changes) > MOST_CHANGES:
+        together = one_row_per_key(spark.read.schema(updates.schema).parquet(*changes), keys, order)
+        together.write.parquet(os.path.join(changes_folder(target), uuid.uuid4().hex))
+    else:
+        return
+    # a crash before this line only leaves changes that are merged once more
+    for path in changes:
+        touch_marker(spark, path + ".folded")
 
 
-def _merge_persisted(spark, upd, cols, target, keys, order, buckets) -> None:
-    touched = sorted(r[0] for r in upd.select(BUCKET).distinct().collect())
-    if not touched:
-        return
-    combined = upd
-    if _path_exists(spark, target):
-        existing = (
-            spark.read.schema(_with_bucket(upd.drop(BUCKET).schema)).parquet(target)
-            .where(F.col(BUCKET).isin(touched))
-            .select(*cols, BUCKET)
-        )
-        combined = existing.unionByName(upd)
-    merged = one_row_per_key(combined.drop(BUCKET), keys, order).withColumn(BUCKET, bucket_of(keys, buckets))
+def _replace(spark: SparkSession, rows: DataFrame, target: str, keys: Sequence[str], buckets: int) -> None:
+    """Write ``rows`` as the table's buckets, by way of a staging folder."""
+    bucketed = rows.withColumn(BUCKET, bucket_of(keys, buckets))
     stage = os.path.join(staging_folder(target), uuid.uuid4().hex)
     # Rebalance rather than repartition: rows stay grouped by bucket (few files
     # per bucket), but adaptive execution splits a bucket too big for one task.
-    merged.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(stage)
-    _swap_in(spark, stage, target, merged.schema)
+    bucketed.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(stage)
+    _swap_in(spark, stage, target, bucketed.schema)
     remove_own_folder(spark, stage)

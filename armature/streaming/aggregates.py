@@ -6,7 +6,7 @@ Each query keeps exact per-key state in Structured Streaming's state store
 where the newest micro-batch wins, which makes a replayed batch harmless.
 ``out`` names the folder of an earlier run to continue; a new one is taken
 without it.  Results that need a second aggregation (distinct users, shares) are derived
-from the keyed table after each batch.  No watermark is set: late rows count
+from the keyed table once the stream has caught up.  No watermark is set: late rows count
 however late they arrive, at the price of keeping every key's state.
 """
 
@@ -14,16 +14,17 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from armature.operators.cohorts import click_filter
 from armature.operators.funnel import funnel_from_credited
 from armature.operators.kpis import kpi_summary, per_user_clicks
 from armature.operators.outcomes import user_totals
-from armature.plans.merge import BUCKET, _path_exists, merge_into
+from armature.plans.merge import merge_into, read_keyed
 from armature.plans.workspace import run_folder, write_table
 from armature.functions.columns import assign_arm, utc_day_of_ms
 from armature.sources.tables import load_tables, stream_table
@@ -36,22 +37,21 @@ def run_keyed_stream(
     spark: SparkSession,
     stateful: DataFrame,
     keys: Sequence[str],
+    schema: str,
     out_dir: str,
-    after_batch: Callable[[SparkSession, str], None] | None = None,
     *,
     buckets: int = 16,
-) -> str:
-    """Run an ``update``-mode aggregate into a keyed table at ``out_dir/state``.
+) -> DataFrame:
+    """Run an ``update``-mode aggregate into a keyed table at ``out_dir/state`` and return its rows.
 
     Processes everything available, then stops; rerunning with the same
-    ``out_dir`` resumes from the checkpoint.  Returns the table path.
+    ``out_dir`` resumes from the checkpoint.  ``schema`` names the columns of
+    the aggregate.
     """
     state_path = os.path.join(out_dir, "state")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         merge_into(spark, batch.withColumn(VERSION, F.lit(batch_id).cast("bigint")), state_path, keys, [VERSION], buckets=buckets)
-        if after_batch is not None and _path_exists(spark, state_path):
-            after_batch(spark, state_path)
 
     query = (
         stateful.writeStream.outputMode("update")
@@ -61,16 +61,7 @@ def run_keyed_stream(
         .start()
     )
     query.awaitTermination()
-    return state_path
-
-
-def read_state(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """The keyed state table without bookkeeping columns; empty if nothing was written."""
-    if not _path_exists(spark, path):
-        if schema is None:
-            raise FileNotFoundError(path)
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop(BUCKET, VERSION)
+    return read_keyed(spark, state_path, T.StructType.fromDDL(f"{schema}, {VERSION} bigint"), keys, [VERSION]).drop(VERSION)
 
 
 # -- exposure counts -------------------------------------------------------------
@@ -98,9 +89,10 @@ def streaming_exposure_counts(
     """Running follow-up clicks and clicking users per country, arm and day, from the stream."""
     out = out or run_folder(spark, "streaming_exposure_counts")
     stream = stream_table(spark, tables_dir, "app_events", files_per_batch=files_per_batch)
-    path = run_keyed_stream(spark, exposure_count_state(stream, FOLLOWUP), ["country", "arm", "date", "uid"], out)
     schema = "country string, arm string, date date, uid bigint, clicks bigint"
-    return exposure_counts_from_state(read_state(spark, path, schema))
+    return exposure_counts_from_state(
+        run_keyed_stream(spark, exposure_count_state(stream, FOLLOWUP), ["country", "arm", "date", "uid"], schema, out)
+    )
 
 
 # -- KPIs ------------------------------------------------------------------------
@@ -120,22 +112,15 @@ def streaming_kpis_by_arm(
 ) -> DataFrame:
     """Follow-up KPI table per country and arm, kept current from the event stream.
 
-    After every micro-batch the KPI table is rewritten from the per-user
-    click state and the per-user fact totals.
+    Only the per-user click state is carried from run to run.  The table is
+    derived from it and the per-user fact totals once the stream has caught up.
     """
     out = out or run_folder(spark, "streaming_kpis_by_arm")
-    kpi_path = os.path.join(out, "kpis")
-    tables = load_tables(spark, tables_dir)
-    totals = write_table(user_totals(tables, FOLLOWUP), os.path.join(out, f"totals-{uuid.uuid4().hex[:12]}"))
-
-    def refresh(session: SparkSession, state_path: str) -> None:
-        kpi_summary(read_state(session, state_path), totals, ["country", "arm"]).write.mode("overwrite").parquet(kpi_path)
-
+    totals = user_totals(load_tables(spark, tables_dir), FOLLOWUP)
     stream = stream_table(spark, tables_dir, "app_events", files_per_batch=files_per_batch)
-    run_keyed_stream(spark, kpi_state(stream, FOLLOWUP), ["country", "arm", "uid"], out, refresh)
-    if not _path_exists(spark, kpi_path):
-        return kpi_summary(spark.createDataFrame([], "country string, arm string, uid bigint, n bigint, m1 bigint, m7 bigint"), totals, ["country", "arm"])
-    return spark.read.parquet(kpi_path)
+    schema = "country string, arm string, uid bigint, n bigint, m1 bigint, m7 bigint"
+    state = run_keyed_stream(spark, kpi_state(stream, FOLLOWUP), ["country", "arm", "uid"], schema, out)
+    return write_table(kpi_summary(state, totals, ["country", "arm"]), os.path.join(out, f"kpis-{uuid.uuid4().hex[:12]}"))
 
 
 # -- last touch and funnel ------------------------------------------------------------
@@ -165,9 +150,8 @@ def streaming_last_touch(
     """Each treated pilot user's latest signup click, kept current from the stream."""
     out = out or run_folder(spark, "streaming_last_touch")
     stream = stream_table(spark, tables_dir, "app_events", files_per_batch=files_per_batch)
-    path = run_keyed_stream(spark, last_click_state(stream, PILOT_FUNNEL), ["uid"], out)
     schema = "uid bigint, country string, event_type string, ts_ms bigint, event_id bigint"
-    return read_state(spark, path, schema).select("uid", "country", "event_type", "ts_ms", "event_id")
+    return run_keyed_stream(spark, last_click_state(stream, PILOT_FUNNEL), ["uid"], schema, out)
 
 
 def funnel_state(events: DataFrame, spec: ExperimentSpec) -> DataFrame:
@@ -189,15 +173,8 @@ def streaming_conversion_funnel(
 ) -> DataFrame:
     """The last-click funnel maintained from the stream; late clicks move users between methods."""
     out = out or run_folder(spark, "streaming_conversion_funnel")
-    funnel_path = os.path.join(out, "funnel")
-
-    def refresh(session: SparkSession, state_path: str) -> None:
-        credited = read_state(session, state_path).where(F.col("event_type").isNotNull())
-        funnel_from_credited(credited).write.mode("overwrite").parquet(funnel_path)
-
     stream = stream_table(spark, tables_dir, "app_events", files_per_batch=files_per_batch)
-    run_keyed_stream(spark, funnel_state(stream, PILOT_FUNNEL), ["uid"], out, refresh)
-    schema = "country string, event_type string, users bigint, converted bigint, cvr double, share double"
-    if not _path_exists(spark, funnel_path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(funnel_path)
+    schema = "uid bigint, country string, event_type string, converted int"
+    state = run_keyed_stream(spark, funnel_state(stream, PILOT_FUNNEL), ["uid"], schema, out)
+    credited = state.where(F.col("event_type").isNotNull())
+    return write_table(funnel_from_credited(credited), os.path.join(out, f"funnel-{uuid.uuid4().hex[:12]}"))

@@ -6,8 +6,9 @@ partitioned by ``part_year`` (and, below it, the UTC arrival day).
 
 Redelivered copies are exact copies, so they share ``ingested_at`` and land
 in the same arrival-day partition.  Each micro-batch therefore drops copies
-within itself and anti-joins against only the partitions its rows belong to;
-the stored table itself is the de-duplication state, so no state store grows
+within itself and anti-joins against only the partitions its rows belong to.
+Every row is stored with a digest of its columns, and the join reads nothing but
+these digests.  The stored table itself is the de-duplication state, so no state store grows
 with the log, and copies are caught however far apart they arrive.
 
 The anti-join also makes every batch idempotent: if a batch is replayed
@@ -32,6 +33,7 @@ from armature.sources.tables import stream_table
 
 EARLIEST_VALID_MS = 1_577_836_800_000  # 2020-01-01 00:00 UTC
 ARRIVAL = "ingest_date"
+DIGEST = "row_digest"
 COLUMNS = APP_EVENTS.fieldNames()
 
 
@@ -49,8 +51,14 @@ def _partitions(batch: DataFrame, cols: list[str]) -> list[tuple]:
     return [tuple(r) for r in batch.select(*cols).distinct().collect()]
 
 
-def _new_rows(spark: SparkSession, rows: DataFrame, target: str, schema, key_cols: list[str]) -> DataFrame:
-    """Rows not yet stored in ``target``, reading only the partitions they belong to."""
+def row_digest() -> Column:
+    """SHA-256 of an event's columns; a NULL column differs from an empty one."""
+    moment = F.unix_micros("ingested_at").alias("ingested_at")  # JSON text would keep milliseconds only
+    return F.unhex(F.sha2(F.to_json(F.struct(*[moment if c == "ingested_at" else F.col(c) for c in COLUMNS])), 256))
+
+
+def _new_rows(spark: SparkSession, rows: DataFrame, target: str, key_cols: list[str]) -> DataFrame:
+    """Rows not yet stored in ``target``, reading only the digests of the partitions they belong to."""
     if not _path_exists(spark, target):
         return rows
     parts = _partitions(rows, key_cols)
@@ -58,25 +66,22 @@ def _new_rows(spark: SparkSession, rows: DataFrame, target: str, schema, key_col
         return rows
     cond = reduce(
         lambda a, b: a | b,
-        [reduce(lambda x, y: x & y, [F.col(c) == F.lit(v) for c, v in zip(key_cols, p)]) for p in parts],
+        [reduce(lambda x, y: x & y, [F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(key_cols, p)]) for p in parts],
     )
-    stored = spark.read.schema(schema).parquet(target).where(cond)
-    match = [rows[c].eqNullSafe(stored[c]) for c in rows.columns]
-    return rows.join(stored, match, "left_anti")
+    stored = spark.read.schema(rows.schema).parquet(target).where(cond).select(DIGEST)
+    return rows.join(stored, DIGEST, "left_anti")
 
 
 def ingest_batch(spark: SparkSession, batch: DataFrame, events_path: str, quarantine_path: str) -> None:
     """Validate one micro-batch and append its new valid and invalid rows."""
-    tagged = batch.select(*COLUMNS, rejection_reason().alias("reason"), utc_day_of_ts("ingested_at").alias(ARRIVAL))
+    tagged = batch.select(*COLUMNS, rejection_reason().alias("reason"), utc_day_of_ts("ingested_at").alias(ARRIVAL), row_digest().alias(DIGEST))
     tagged = tagged.persist()
     try:
-        valid = tagged.where(F.col("reason").isNull()).drop("reason").distinct()
-        invalid = tagged.where(F.col("reason").isNotNull()).distinct()
-        ev_schema = valid.schema
-        fresh = _new_rows(spark, valid, events_path, ev_schema, ["part_year", ARRIVAL])
+        valid = tagged.where(F.col("reason").isNull()).drop("reason").dropDuplicates([DIGEST])
+        invalid = tagged.where(F.col("reason").isNotNull()).dropDuplicates([DIGEST])
+        fresh = _new_rows(spark, valid, events_path, ["part_year", ARRIVAL])
         fresh.write.mode("append").partitionBy("part_year", ARRIVAL).parquet(events_path)
-        q_schema = invalid.schema
-        fresh_q = _new_rows(spark, invalid, quarantine_path, q_schema, [ARRIVAL])
+        fresh_q = _new_rows(spark, invalid, quarantine_path, [ARRIVAL])
         fresh_q.write.mode("append").partitionBy(ARRIVAL).parquet(quarantine_path)
     finally:
         tagged.unpersist()

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from armature.operators.outcomes import outcomes_by_arm
 from armature.plans import jobs
 from armature.plans.maintenance import incremental_outcomes, read_exposures, read_outcomes, write_exposure_days
-from armature.plans.merge import merge_into, read_keyed, staging_folder, touch_marker
+from armature.plans.merge import MOST_CHANGES, changes_folder, merge_into, read_keyed, staging_folder, touch_marker
 from armature.sources.schemas import TABLE_SCHEMAS, USER_ACTIVITY
 from armature.sources.tables import load_tables
 from armature.spec import FOLLOWUP, PILOT
@@ -112,3 +114,34 @@ def test_rewritten_exposure_dates_replace_only_themselves(spark, tmp_path):
     assert len(days) > 1
     write_exposure_days(events.limit(0), FOLLOWUP, path, [days[0]])
     assert sorted(map(str, read_exposures(spark, path).collect())) == sorted(str(r) for r in before if r["date"] != days[0])
+
+
+def files(folder) -> dict[str, int]:
+    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(folder) for f in names}
+
+
+def test_a_days_batch_leaves_the_stored_table_alone(spark, tmp_path):
+    target, keys = str(tmp_path / "table"), ["uid", "activity_date"]
+    before = spark.range(50_000).selectExpr("id as uid", "date'2023-08-01' as activity_date")
+    merge_into(spark, before, target, keys, buckets=4)
+    stored = files(target)
+    day = spark.range(30).selectExpr("id as uid", "date'2023-08-02' as activity_date")
+    merge_into(spark, day.union(day), target, keys, buckets=4)
+    assert files(target) == stored
+    assert read_keyed(spark, target, USER_ACTIVITY, keys).count() == 50_030
+
+
+def test_many_small_batches_keep_the_greatest_row(spark, tmp_path):
+    """Batches are made up to tie, repeat and come out of order, and are folded on the way."""
+    rng = random.Random(2)
+    target, schema = str(tmp_path / "table"), StructType.fromDDL("k int, v int, note string")
+    batches = [[(k, 0, "first") for k in range(5000)]]
+    batches += [[(rng.choice([None, *range(20)]), rng.randrange(9), rng.choice([None, "a", "b"])) for _ in range(12)] for _ in range(MOST_CHANGES + 3)]
+    for batch in batches:
+        merge_into(spark, spark.createDataFrame(batch, schema), target, ["k"], ["v"], buckets=1)
+    best = {}
+    for k, v, note in (row for batch in batches for row in batch):
+        best[k] = max(best.get(k, (-1, "")), (v, note or ""))
+    found = {r["k"]: (r["v"], r["note"] or "") for r in read_keyed(spark, target, schema, ["k"], ["v"]).collect()}
+    assert found == best
+    assert any(name.endswith(".folded") for name in os.listdir(changes_folder(target)))
