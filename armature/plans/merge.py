@@ -29,6 +29,8 @@ from pyspark.sql import types as T
 BUCKET = "_bucket"
 #: Changes are folded into a table once they have this share of its bytes.
 FOLD_SHARE = 0.25
+#: Fewer bytes of changes than this cost a reader less than folding them into the table.
+FEW_BYTES = 16 << 20
 #: More change folders than this are folded into one.
 MOST_CHANGES = 16
 
@@ -164,7 +166,7 @@ def merge_into(
         return
     winners.write.parquet(os.path.join(changes_folder(target), uuid.uuid4().hex))
     changes = _changes(spark, target)
-    if sum(_stored_bytes(spark, p) for p in changes) >= FOLD_SHARE * _stored_bytes(spark, target):
+    if sum(_stored_bytes(spark, p) for p in changes) >= max(FEW_BYTES, FOLD_SHARE * _stored_bytes(spark, target)):
         _replace(spark, read_keyed(spark, target, updates.schema, keys, order), target, keys, buckets)
     elif len(changes) > MOST_CHANGES:
         together = one_row_per_key(spark.read.schema(updates.schema).parquet(*changes), keys, order)

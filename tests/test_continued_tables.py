@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from armature.operators.outcomes import outcomes_by_arm
-from armature.plans import jobs
+from armature.plans import jobs, merge
 from armature.plans.maintenance import incremental_outcomes, read_exposures, read_outcomes, write_exposure_days
 from armature.plans.merge import MOST_CHANGES, changes_folder, merge_into, read_keyed, staging_folder, touch_marker
 from armature.sources.schemas import TABLE_SCHEMAS, USER_ACTIVITY
@@ -131,11 +131,13 @@ def test_a_days_batch_leaves_the_stored_table_alone(spark, tmp_path):
     assert read_keyed(spark, target, USER_ACTIVITY, keys).count() == 50_030
 
 
-def test_many_small_batches_keep_the_greatest_row(spark, tmp_path):
-    """Batches are made up to tie, repeat and come out of order, and are folded on the way."""
+@pytest.mark.parametrize("few_bytes", [0, merge.FEW_BYTES])
+def test_many_small_batches_keep_the_greatest_row(spark, tmp_path, monkeypatch, few_bytes):
+    """Batches are made up to tie, repeat and come out of order; they are folded into the table or into each other."""
+    monkeypatch.setattr(merge, "FEW_BYTES", few_bytes)
     rng = random.Random(2)
     target, schema = str(tmp_path / "table"), StructType.fromDDL("k int, v int, note string")
-    batches = [[(k, 0, "first") for k in range(5000)]]
+    batches = [[(k, 0, "first") for k in range(100)]]
     batches += [[(rng.choice([None, *range(20)]), rng.randrange(9), rng.choice([None, "a", "b"])) for _ in range(12)] for _ in range(MOST_CHANGES + 3)]
     for batch in batches:
         merge_into(spark, spark.createDataFrame(batch, schema), target, ["k"], ["v"], buckets=1)
@@ -144,4 +146,5 @@ def test_many_small_batches_keep_the_greatest_row(spark, tmp_path):
         best[k] = max(best.get(k, (-1, "")), (v, note or ""))
     found = {r["k"]: (r["v"], r["note"] or "") for r in read_keyed(spark, target, schema, ["k"], ["v"]).collect()}
     assert found == best
+    assert len(list((tmp_path / "table" / "_bucket=0").glob("*.parquet"))) == 1
     assert any(name.endswith(".folded") for name in os.listdir(changes_folder(target)))
