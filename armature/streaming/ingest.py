@@ -7,9 +7,12 @@ partitioned by ``part_year`` (and, below it, the UTC arrival day).
 Redelivered copies are exact copies, so they share ``ingested_at`` and land
 in the same arrival-day partition.  Each micro-batch therefore drops copies
 within itself and anti-joins against only the partitions its rows belong to.
-Every row is stored with a digest of its columns, and the join reads nothing but
-these digests.  The stored table itself is the de-duplication state, so no state store grows
-with the log, and copies are caught however far apart they arrive.
+Every row is stored with a hash of its columns, and the join reads nothing but
+these hashes and the event ids.  The stored table itself is the de-duplication state, so no
+state store grows with the log, and copies are caught however far apart they arrive.
+
+Whole rows move once in a batch: they are dealt by their hash before copies are
+dropped, and the anti-join on the same hash leaves them where they are.
 
 The anti-join also makes every batch idempotent: if a batch is replayed
 after a failure (Structured Streaming replays the batch whose commit was not
@@ -33,7 +36,7 @@ from armature.sources.tables import stream_table
 
 EARLIEST_VALID_MS = 1_577_836_800_000  # 2020-01-01 00:00 UTC
 ARRIVAL = "ingest_date"
-DIGEST = "row_digest"
+HASH = "row_hash"
 COLUMNS = APP_EVENTS.fieldNames()
 
 
@@ -51,40 +54,42 @@ def _partitions(batch: DataFrame, cols: list[str]) -> list[tuple]:
     return [tuple(r) for r in batch.select(*cols).distinct().collect()]
 
 
-def row_digest() -> Column:
-    """SHA-256 of an event's columns; a NULL column differs from an empty one."""
-    moment = F.unix_micros("ingested_at").alias("ingested_at")  # JSON text would keep milliseconds only
-    return F.unhex(F.sha2(F.to_json(F.struct(*[moment if c == "ingested_at" else F.col(c) for c in COLUMNS])), 256))
+def row_hash() -> Column:
+    """A 64-bit hash of an event's columns; hashing skips NULLs, so it also covers which columns are NULL."""
+    return F.xxhash64(*COLUMNS, *[F.col(c).isNull() for c in COLUMNS])
 
 
 def _new_rows(spark: SparkSession, rows: DataFrame, target: str, key_cols: list[str]) -> DataFrame:
-    """Rows not yet stored in ``target``, reading only the digests of the partitions they belong to."""
-    if not _path_exists(spark, target):
-        return rows
-    parts = _partitions(rows, key_cols)
+    """The distinct ``rows`` that ``target`` does not hold yet, compared within the partitions they belong to."""
+    # dealt first: dropping copies before the shuffle would sort nearly every row for few copies
+    distinct = rows.withColumn(HASH, row_hash()).repartition(HASH).dropDuplicates([HASH, *COLUMNS])
+    parts = _partitions(rows, key_cols) if _path_exists(spark, target) else []
     if not parts:
-        return rows
+        return distinct
     cond = reduce(
         lambda a, b: a | b,
         [reduce(lambda x, y: x & y, [F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(key_cols, p)]) for p in parts],
     )
-    stored = spark.read.schema(rows.schema).parquet(target).where(cond).select(DIGEST)
-    return rows.join(stored, DIGEST, "left_anti")
+    event = F.coalesce("event_id", F.lit(0))
+    stored = spark.read.schema(distinct.schema).parquet(target).where(cond).select(F.col(HASH).alias("_hash"), event.alias("_event"))
+    # a range, not an equality: as a second join key the event id would have all rows dealt anew
+    same = (F.col(HASH) == F.col("_hash")) & event.between(F.col("_event"), F.col("_event"))
+    return distinct.join(stored, same, "left_anti")
+
+
+def _append(rows: DataFrame, target: str, key_cols: list[str]) -> None:
+    """Add ``rows`` to the table at ``target``, in order of arrival, which compresses best."""
+    ordered = rows.sortWithinPartitions(*key_cols, "ingested_at", "event_id")
+    ordered.write.mode("append").option("compression", "zstd").partitionBy(*key_cols).parquet(target)
 
 
 def ingest_batch(spark: SparkSession, batch: DataFrame, events_path: str, quarantine_path: str) -> None:
     """Validate one micro-batch and append its new valid and invalid rows."""
-    tagged = batch.select(*COLUMNS, rejection_reason().alias("reason"), utc_day_of_ts("ingested_at").alias(ARRIVAL), row_digest().alias(DIGEST))
-    tagged = tagged.persist()
-    try:
-        valid = tagged.where(F.col("reason").isNull()).drop("reason").dropDuplicates([DIGEST])
-        invalid = tagged.where(F.col("reason").isNotNull()).dropDuplicates([DIGEST])
-        fresh = _new_rows(spark, valid, events_path, ["part_year", ARRIVAL])
-        fresh.write.mode("append").partitionBy("part_year", ARRIVAL).parquet(events_path)
-        fresh_q = _new_rows(spark, invalid, quarantine_path, [ARRIVAL])
-        fresh_q.write.mode("append").partitionBy(ARRIVAL).parquet(quarantine_path)
-    finally:
-        tagged.unpersist()
+    tagged = batch.select(*COLUMNS, rejection_reason().alias("reason"), utc_day_of_ts("ingested_at").alias(ARRIVAL))
+    valid = tagged.where(F.col("reason").isNull()).drop("reason")
+    invalid = tagged.where(F.col("reason").isNotNull())
+    for rows, target, key_cols in ((valid, events_path, ["part_year", ARRIVAL]), (invalid, quarantine_path, [ARRIVAL])):
+        _append(_new_rows(spark, rows, target, key_cols), target, key_cols)
 
 
 def run_ingest(
