@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from armature.sources.schemas import APP_EVENTS
-from armature.streaming.ingest import ARRIVAL, COLUMNS, _new_rows, ingest_batch, read_ingested
+from armature.streaming.ingest import ARRIVAL, COLUMNS, _new_rows, ingest_batch, read_ingested, read_quarantine
 from tests.fixtures import ms, ts
 
 ARRIVED = ts("2023-08-01 12:00:00")
@@ -16,7 +16,7 @@ def event(number, uid=1, device=None, version=None, props=None):
     return (number, uid, ms("2023-08-01 11:00:00"), "KR", 3, "APP_OPEN", "2023", ARRIVED, device, version, props)
 
 
-@pytest.mark.parametrize(("uid", "read"), [(1, read_ingested)])
+@pytest.mark.parametrize(("uid", "read"), [(1, read_ingested), (None, read_quarantine)])
 def test_only_exact_copies_are_dropped(spark, tmp_path, uid, read):
     different = [event(7, uid, device="x"), event(7, uid, version="x"), event(7, uid, props="x"), event(7, uid, props=""), event(7, uid), event(8, uid)]
     for batch in (different[:3] * 2, different + different[:1], different):
