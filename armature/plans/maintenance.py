@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from armature.functions.columns import utc_day_of_ts, utc_midnight
+from armature.functions.columns import utc_day_of_ms, utc_day_of_ts, utc_midnight
 from armature.operators.cohorts import click_filter, exposures
 from armature.operators.outcomes import outcome_rows
 from armature.plans.merge import list_markers, merge_into, read_keyed, touch_marker
@@ -107,32 +107,45 @@ def materialize_exposures(spark: SparkSession, tables_dir: str) -> DataFrame:
 OUTCOME_KEYS = ["uid", "country", "date", "arm"]
 
 
-def _arrivals(tables: Tables, spec: ExperimentSpec) -> Tables:
-    """The rows that can change the outcome table, each with an ``arrival`` day.
+def _first_clicks(events: DataFrame, spec: ExperimentSpec) -> DataFrame:
+    """The first arrival of every user, country, day and bucket that clicked; later clicks add no outcome row."""
+    found = events.where(click_filter(spec)).withColumn("arrival", utc_day_of_ts("ingested_at"))
+    first = F.min(F.struct("arrival", "ts_ms", "event_id", "event_type", "part_year")).alias("first")
+    return found.groupBy("uid", "country", "ab_group", utc_day_of_ms("ts_ms").alias("day")).agg(first).select("uid", "country", "ab_group", "first.*")
+
+
+def _telling_activity(activity: DataFrame, spec: ExperimentSpec) -> DataFrame:
+    """Active days that can set a retention flag: once one sets the flags of every click day, later ones change nothing."""
+    settled = F.lit(spec.end + dt.timedelta(days=max(spec.retention_days)))
+    # a click cannot be followed by activity of an earlier day
+    later = activity.where(F.col("activity_date") > F.lit(spec.start))
+    days = later.groupBy("uid", F.least("activity_date", settled).alias("day")).agg(F.min("activity_date").alias("activity_date"))
+    return days.select("uid", "activity_date", F.col("activity_date").alias("arrival"))
+
+
+def _stored_arrivals(tables: Tables, spec: ExperimentSpec, folder: str) -> Tables:
+    """The rows that can change the outcome table, stored in ``folder`` by their ``arrival`` day.
 
     Clicks arrive at ``ingested_at``, facts at their record time and activity
     on its day.  Facts and activity of users who never click in the window
     cannot change any row, so a semi-join against the clicking users drops
     them before any batch is formed.
     """
-    ev = tables.app_events.where(click_filter(spec)).withColumn("arrival", utc_day_of_ts("ingested_at"))
-    clickers = ev.select("uid").where(F.col("uid").isNotNull()).distinct()
-    start, stop = utc_midnight(spec.start), utc_midnight(spec.end + dt.timedelta(days=1))
-    inst = tables.installs.where(
-        (F.col("createdat") >= F.lit(start)) & (F.col("createdat") < F.lit(stop))
-    ).join(clickers, "uid", "left_semi").withColumn("arrival", utc_day_of_ts("createdat"))
-    pur = tables.purchases.where(
-        (F.col("purchased_at") >= F.lit(start)) & (F.col("purchased_at") < F.lit(stop))
-    ).join(clickers, "uid", "left_semi").withColumn("arrival", utc_day_of_ts("purchased_at"))
-    # a click cannot be followed by activity of an earlier day
-    act = tables.user_activity.where(F.col("activity_date") > F.lit(spec.start)).join(clickers, "uid", "left_semi")
-    act = act.withColumn("arrival", F.col("activity_date"))
-    return Tables(ev, inst, pur, act)
 
+    def store(rows: DataFrame, name: str) -> DataFrame:
+        return write_table(rows.hint("rebalance", "arrival"), os.path.join(folder, name), partition_by=["arrival"])
 
-def _materialized_arrivals(spark: SparkSession, arr: Tables, folder: str) -> Tables:
-    """Write this run's arrival-tagged rows once and read them back, so that batches filter small tables."""
-    return Tables(**{name: write_table(getattr(arr, name), os.path.join(folder, name)) for name in TABLE_SCHEMAS})
+    ev = store(_first_clicks(tables.app_events, spec), "app_events")
+    clickers = ev.select("uid").where(F.col("uid").isNotNull()).distinct()
+    start, stop = utc_midnight(spec.start), utc_midnight(spec.end + dt.timedelta(days=1))
+    inst = tables.installs.where((F.col("createdat") >= F.lit(start)) & (F.col("createdat") < F.lit(stop)))
+    pur = tables.purchases.where((F.col("purchased_at") >= F.lit(start)) & (F.col("purchased_at") < F.lit(stop)))
+    facts = {
+        "installs": inst.withColumn("arrival", utc_day_of_ts("createdat")),
+        "purchases": pur.withColumn("arrival", utc_day_of_ts("purchased_at")),
+        "user_activity": _telling_activity(tables.user_activity, spec),
+    }
+    return Tables(ev, **{name: store(rows.join(clickers, "uid", "left_semi"), name) for name, rows in facts.items()})
 
 
 def _day_signatures(arr: Tables) -> dict[dt.date, str]:
@@ -192,7 +205,8 @@ def incremental_outcomes(
     """
     progress = target.rstrip("/") + "_progress"
     done = set(list_markers(spark, progress))
-    arr = _materialized_arrivals(spark, _arrivals(tables, spec), os.path.join(target.rstrip("/") + "_arrivals", uuid.uuid4().hex))
+    folder = os.path.join(target.rstrip("/") + "_arrivals", uuid.uuid4().hex)
+    arr = _stored_arrivals(tables, spec, folder)
     signatures = _day_signatures(arr)
     latest = max((dt.date.fromisoformat(n[:10]) for n in done if not n.startswith("batch-")), default=dt.date.min)
     batches: list[list[dt.date]] = []
@@ -206,7 +220,9 @@ def incremental_outcomes(
         version += 1
         touch_marker(spark, os.path.join(progress, f"batch-{version}"))
         latest = max(latest, days[-1])
-        rows = outcome_rows(_restrict(_arrived_by(arr, latest), _touched_users(arr, days)), spec, group_col="arm")
+        # stored, the few users of a day have a known size, so the rows of all days need no shuffle to meet them
+        users = write_table(_touched_users(arr, days), os.path.join(folder, f"users-{version}"))
+        rows = outcome_rows(_restrict(_arrived_by(arr, latest), users), spec, group_col="arm")
         merge_into(spark, rows.withColumn("_version", F.lit(version).cast("bigint")), target, OUTCOME_KEYS, ["_version"], buckets=buckets)
         for day in days:
             touch_marker(spark, os.path.join(progress, f"{day}.{signatures[day]}"))

@@ -38,6 +38,21 @@ def test_outcomes_follow_new_and_late_purchases(spark, tmp_path):
         assert rows(read_outcomes(spark, target)) == rows(outcomes_by_arm(tables, PILOT))
 
 
+def test_rows_that_change_no_outcome_start_no_batch(spark, tmp_path):
+    """A repeated click that arrives months late and activity long after every flag is set are made up."""
+    tables = golden_tables(spark)
+    again = tables.app_events.where("event_id = 2").withColumn("ingested_at", F.lit(ts("2024-01-05 00:00:00")))
+    active = spark.createDataFrame([(7, dt.date(2024, month, 1)) for month in (2, 4, 6)], USER_ACTIVITY)
+    more = type(tables)(tables.app_events.unionByName(again), tables.installs, tables.purchases, tables.user_activity.unionByName(active))
+    batches = []
+    for name, given in (("plain", tables), ("more", more)):
+        target = str(tmp_path / name)
+        incremental_outcomes(spark, given, PILOT, target, batch_days=40, buckets=2)
+        assert rows(read_outcomes(spark, target)) == rows(outcomes_by_arm(given, PILOT))
+        batches.append(sum(n.startswith("batch-") for n in os.listdir(target + "_progress")))
+    assert batches[0] == batches[1]
+
+
 @pytest.fixture(scope="module")
 def split_folder(spark, tmp_path_factory):
     """Small tables whose event log comes in three files, the first without a click, with copies spread over files."""
