@@ -12,7 +12,8 @@ these hashes and the event ids.  The stored table itself is the de-duplication s
 state store grows with the log, and copies are caught however far apart they arrive.
 
 Whole rows move once in a batch: they are dealt by their hash before copies are
-dropped, and the anti-join on the same hash leaves them where they are.
+dropped, and the anti-join on the same hash leaves them where they are.  The
+number of parts follows the size a batch may have, so that a part fits in a task's memory.
 
 The anti-join also makes every batch idempotent: if a batch is replayed
 after a failure (Structured Streaming replays the batch whose commit was not
@@ -38,6 +39,8 @@ EARLIEST_VALID_MS = 1_577_836_800_000  # 2020-01-01 00:00 UTC
 ARRIVAL = "ingest_date"
 HASH = "row_hash"
 COLUMNS = APP_EVENTS.fieldNames()
+#: Parts for each core: a full micro-batch (``STREAM_BYTES_PER_CORE``) then has 16 MB of stored input in each.
+PARTS_PER_CORE = 32
 
 
 def rejection_reason() -> Column:
@@ -92,6 +95,12 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, events_path: str, quaran
         _append(_new_rows(spark, rows, target, key_cols), target, key_cols)
 
 
+def _deal_finely(session: SparkSession) -> None:
+    """Let shuffles start with parts that need no spilling, however few the session has; adaptive execution joins small ones."""
+    parts = max(PARTS_PER_CORE * session.sparkContext.defaultParallelism, int(session.conf.get("spark.sql.shuffle.partitions")))
+    session.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", parts)
+
+
 def run_ingest(
     spark: SparkSession,
     source: DataFrame,
@@ -107,8 +116,13 @@ def run_ingest(
     """
     events_path = os.path.join(out_dir, "events")
     quarantine_path = os.path.join(out_dir, "quarantine")
+
+    def ingest(batch: DataFrame, _: int) -> None:
+        _deal_finely(batch.sparkSession)  # the stream's own copy; the caller's session stays as it is
+        ingest_batch(spark, batch, events_path, quarantine_path)
+
     writer = (
-        source.writeStream.foreachBatch(lambda b, _: ingest_batch(spark, b, events_path, quarantine_path))
+        source.writeStream.foreachBatch(ingest)
         .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
         .queryName(f"ingest_app_events_{os.path.basename(out_dir)}".replace("-", "_"))
     )

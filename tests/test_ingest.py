@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from armature.sources.schemas import APP_EVENTS
-from armature.streaming.ingest import ARRIVAL, COLUMNS, _new_rows, ingest_batch, read_ingested, read_quarantine
+from armature.streaming.ingest import ARRIVAL, COLUMNS, _new_rows, ingest_app_events, ingest_batch, quarantine_app_events, read_ingested, read_quarantine
 from tests.fixtures import ms, ts
 
 ARRIVED = ts("2023-08-01 12:00:00")
@@ -38,3 +38,23 @@ def test_a_batch_moves_whole_rows_once_and_unsorted(spark, tmp_path):
     assert plan.count("Exchange hashpartitioning") == 2  # the batch and the stored hashes
     assert "SortAggregate" not in plan
     assert fresh.count() == 0
+
+
+@pytest.mark.parametrize(("uid", "job", "table"), [(1, ingest_app_events, "events"), (None, quarantine_app_events, "quarantine")])
+def test_a_large_batch_is_split_however_few_shuffle_partitions_are_set(spark, tmp_path, uid, job, table):
+    spark.createDataFrame([event(n, uid, props=str(n) * 9) for n in range(400)], APP_EVENTS).write.parquet(str(tmp_path / "app_events.parquet"))
+    start = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    # parts of 1 kB stand in for a batch that is large for its tasks
+    few = {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    partitions, before = spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get(start, None)
+    for k, v in few.items():
+        spark.conf.set(k, v)
+    try:
+        found = job(spark, str(tmp_path), out=str(tmp_path / "out"))
+        assert spark.conf.get(start, None) == before
+        assert found.count() == 400
+    finally:
+        for k in few:
+            spark.conf.unset(k)
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert len(list((tmp_path / "out" / table).rglob("*.parquet"))) > 4
