@@ -35,7 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_repeated_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut strings of 400 bytes or more that occur more than once; documents with nothing left go."""
+    """Cut strings of 400 bytes and passages of 50 words or more that occur more than once; documents with nothing left go."""
     limit_batches(spark)
     cut = substrings.remove_repeats(docs)
     return cut.where(F.length("text") > 0)

@@ -61,6 +61,33 @@ def test_long_texts_are_hashed_in_pieces_with_the_same_result(monkeypatch):
     assert windows() == whole
 
 
+def test_passages_of_fifty_words_are_cut_however_few_bytes_they_have(spark):
+    short = "".join(w[:2] + " " for w in prose(20, 75).split())  # made up for the test, like all texts here
+    passage, less = short[:150], short[150:222]
+    assert len(passage.split()) == 50 and len(less.split()) == 24
+    rows = [
+        (1, prose(21, 70) + " " + passage + prose(22, 9)), (2, passage.replace(" ", "\n", 20) + prose(23, 30)), (3, prose(24, 60) + " " + less + "end"),
+        (4, less + prose(25, 50)), (5, passage[3:] + prose(26, 20)), (6, passage + "\u00fc " + passage), (7, None), *((20 + i, t) for i, (_, t) in enumerate(odd_documents())),
+    ]
+    seen = Counter(raw[k : k + 400] for _, t in rows for raw in [(t or "").encode()] for k in range(len(raw) - 399))
+    words = Counter(tuple(w[k : k + 50]) for _, t in rows for w in [re.findall(rb"\S+", (t or "").encode())] for k in range(len(w) - 49))
+    expected = {}
+    for doc_id, text in rows:
+        raw = (text or "").encode()
+        places = [m.span() for m in re.finditer(rb"\S+", raw)]
+        gone = np.zeros(len(raw), bool)
+        for k in range(len(raw) - 399):
+            if seen[raw[k : k + 400]] > 1:
+                gone[k : k + 400] = True
+        for k in range(len(places) - 49):
+            if words[tuple(raw[a:b] for a, b in places[k : k + 50])] > 1:
+                gone[places[k][0] : places[k + 49][1]] = True
+        expected[doc_id] = None if text is None else bytes(b for b, g in zip(raw, gone, strict=True) if not g).decode("utf-8", "ignore")
+    cut = {r["doc_id"]: r["text"] for r in substrings.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert cut == expected
+    assert cut[2] == " " + prose(23, 30) and cut[6] == " \u00fc  " and cut[4] == rows[3][1]
+
+
 def test_removing_repeats_keeps_all_columns_and_rows(docs):
     cut = substrings.remove_repeats(docs)
     assert cut.columns == docs.columns
