Count event volumes on two row hashes instead of long digests

Symptom: event_volume_by_arrival_day shuffled almost five times the bytes that it read, because every event took its user, country, arrival time and a digest of 64 characters to the shuffle.
Evidence: On 4.6 million events (92 MB) it wrote and read 449 MB of shuffle data and used 221 CPU seconds a GB; the first stage, which builds JSON and digests, took most of them.
Fix: Distinct rows are now a distinct count of two 64-bit hashes of all columns, in the same aggregate as the other counts. NULL and empty fields still differ, and a busy day is still spread over all tasks.
Effect: at 1 GB of input CPU 539 -> 415 s, shuffle 4.51 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 29 -> 20 s, peak JVM execution memory of a task 805 -> 604 MB; at 6 GB of input CPU 2067 -> 1796 s, shuffle 27.02 -> 8.11 GB, spill 0.00 -> 0.00 GB, read 5.81 -> 5.81 GB, longest task 31 -> 20 s, peak JVM execution memory of a task 872 -> 638 MB; with hot keys, at 1 GB of input CPU 477 -> 439 s, shuffle 4.54 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 839 -> 604 MB.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from armature.functions.columns import (
@@ -46,29 +46,25 @@ def late_arrivals_by_day(events: DataFrame, late_after_ms: int = LATE_AFTER_MS)
     )
 
 
+def _row_hashes(columns: list[str]) -> tuple[Column, Column]:
+    """Two 64-bit hashes that together tell rows apart; hashing skips NULLs, so both also cover which columns are NULL."""
+    missing = [F.col(c).isNull() for c in columns]
+    return F.xxhash64(*columns, *missing), F.xxhash64(*missing, *reversed(columns))
+
+
 def event_volume_by_arrival_day(events: DataFrame) -> DataFrame:
     """Per partition, UTC arrival day and event type: rows, distinct rows and missing fields.
 
-    Distinct rows are counted by first collapsing identical copies with a
-    map-side combined aggregate, then counting copies.  The columns that the
-    result does not need travel as one 256-bit digest of their JSON form, in
-    which a NULL column is left out and so differs from an empty one.
+    Distinct rows are counted by two hashes of all columns.  Only these 16 bytes and the
+    counts of a row are shuffled, and the rows of a busy day are spread over all tasks.
     """
-    kept = ["part_year", "ingested_at", "event_type", "uid", "country", "ab_group"]
-    rest = F.sha2(F.to_json(F.struct(*[c for c in events.columns if c not in kept])), 256)
-    per_row = events.groupBy(*kept, rest.alias("_rest")).agg(F.count(F.lit(1)).alias("_copies"))
     unassigned = F.col("ab_group").isNull() | ~F.col("ab_group").between(1, 100)
-    return (
-        per_row.groupBy(
-            "part_year", utc_day_of_ts("ingested_at").alias("day"), "event_type"
-        )
-        .agg(
-            F.sum("_copies").cast("bigint").alias("rows"),
-            F.count(F.lit(1)).alias("distinct_rows"),
-            F.sum(F.when(F.col("uid").isNull(), F.col("_copies")).otherwise(0)).cast("bigint").alias("null_uid"),
-            F.sum(F.when(F.col("country").isNull(), F.col("_copies")).otherwise(0)).cast("bigint").alias("null_country"),
-            F.sum(F.when(unassigned, F.col("_copies")).otherwise(0)).cast("bigint").alias("unassigned"),
-        )
+    return events.groupBy("part_year", utc_day_of_ts("ingested_at").alias("day"), "event_type").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(*_row_hashes(events.columns)).alias("distinct_rows"),
+        F.sum(flag(F.col("uid").isNull())).cast("bigint").alias("null_uid"),
+        F.sum(flag(F.col("country").isNull())).cast("bigint").alias("null_country"),
+        F.sum(flag(unassigned)).cast("bigint").alias("unassigned"),
     )
 
 
