@@ -62,11 +62,16 @@ def row_hash() -> Column:
     return F.xxhash64(*COLUMNS, *[F.col(c).isNull() for c in COLUMNS])
 
 
-def _new_rows(spark: SparkSession, rows: DataFrame, target: str, key_cols: list[str]) -> DataFrame:
-    """The distinct ``rows`` that ``target`` does not hold yet, compared within the partitions they belong to."""
+def _new_rows(spark: SparkSession, rows: DataFrame, target: str, key_cols: list[str], parts: list[tuple] | None = None) -> DataFrame:
+    """The distinct ``rows`` that ``target`` does not hold yet, compared within the partitions they belong to.
+
+    A caller that knows these partitions gives them as ``parts``; else they are read from ``rows``.
+    """
     # dealt first: dropping copies before the shuffle would sort nearly every row for few copies
     distinct = rows.withColumn(HASH, row_hash()).repartition(HASH).dropDuplicates([HASH, *COLUMNS])
-    parts = _partitions(rows, key_cols) if _path_exists(spark, target) else []
+    if not _path_exists(spark, target):
+        return distinct
+    parts = _partitions(rows, key_cols) if parts is None else parts
     if not parts:
         return distinct
     cond = reduce(
@@ -87,12 +92,24 @@ def _append(rows: DataFrame, target: str, key_cols: list[str]) -> None:
 
 
 def ingest_batch(spark: SparkSession, batch: DataFrame, events_path: str, quarantine_path: str) -> None:
-    """Validate one micro-batch and append its new valid and invalid rows."""
+    """Validate one micro-batch and append its new valid and invalid rows.
+
+    Once there are stored rows to compare with, one pass over a few columns lists the
+    partitions of both tables; a table that the batch has no rows for is then left alone.
+    """
     tagged = batch.select(*COLUMNS, rejection_reason().alias("reason"), utc_day_of_ts("ingested_at").alias(ARRIVAL))
     valid = tagged.where(F.col("reason").isNull()).drop("reason")
     invalid = tagged.where(F.col("reason").isNotNull())
-    for rows, target, key_cols in ((valid, events_path, ["part_year", ARRIVAL]), (invalid, quarantine_path, [ARRIVAL])):
-        _append(_new_rows(spark, rows, target, key_cols), target, key_cols)
+    stored = {path for path in (events_path, quarantine_path) if _path_exists(spark, path)}
+    arrivals = _partitions(tagged.withColumn("valid", F.col("reason").isNull()), ["valid", "part_year", ARRIVAL]) if stored else []
+    valid_parts = [(year, day) for ok, year, day in arrivals if ok]
+    invalid_parts = list({(day,) for ok, _, day in arrivals if not ok})
+    for rows, target, key_cols, parts in (
+        (valid, events_path, ["part_year", ARRIVAL], valid_parts),
+        (invalid, quarantine_path, [ARRIVAL], invalid_parts),
+    ):
+        if parts or target not in stored:
+            _append(_new_rows(spark, rows, target, key_cols, parts), target, key_cols)
 
 
 def _deal_finely(session: SparkSession) -> None:

@@ -40,6 +40,24 @@ def test_a_batch_moves_whole_rows_once_and_unsorted(spark, tmp_path):
     assert fresh.count() == 0
 
 
+@pytest.mark.parametrize(("rejected", "passes"), [(0, 2), (3, 3)])
+def test_a_later_batch_is_read_once_to_list_its_days_and_once_for_each_table_it_has_rows_for(spark, tmp_path, rejected, passes):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(len(part))
+            yield part
+
+    paths = str(tmp_path / "events"), str(tmp_path / "quarantine")
+    ingest_batch(spark, spark.createDataFrame([event(1), event(2, None)], APP_EVENTS), *paths)
+    later = [event(n) for n in range(1, 8)] + [event(n, None) for n in range(2, 2 + rejected)]
+    ingest_batch(spark, spark.createDataFrame(later, APP_EVENTS).mapInPandas(counted, APP_EVENTS), *paths)
+    assert read.value == passes * len(later)
+    assert sorted(r["event_id"] for r in read_ingested(spark, str(tmp_path)).collect()) == list(range(1, 8))
+    assert sorted(r["event_id"] for r in read_quarantine(spark, str(tmp_path)).collect()) == list(range(2, 2 + max(rejected, 1)))
+
+
 @pytest.mark.parametrize(("uid", "job", "table"), [(1, ingest_app_events, "events"), (None, quarantine_app_events, "quarantine")])
 def test_a_large_batch_is_split_however_few_shuffle_partitions_are_set(spark, tmp_path, uid, job, table):
     spark.createDataFrame([event(n, uid, props=str(n) * 9) for n in range(400)], APP_EVENTS).write.parquet(str(tmp_path / "app_events.parquet"))
